@@ -236,3 +236,312 @@ def check_unique_names(spark: SparkSession, folder: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     b = built_warehouse(spark, folder)
     return validation.check_foreign_keys(b.export, b.catalogues, b.warehouse)
+
+
+# ---- further reports ---------------------------------------------------------------
+
+
+def _reports():
+    from kettlebell.plans import reports
+
+    return reports
+
+
+def experience_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports().experience_kpis(warehouse(spark, folder))
+
+
+def weekday_type_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports().weekday_type_kpis(warehouse(spark, folder))
+
+
+def gym_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports().gym_monthly_kpis(warehouse(spark, folder))
+
+
+def gender_age_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports().gender_age_kpis(warehouse(spark, folder))
+
+
+def top_members_by_calories(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports().top_members_by_calories(warehouse(spark, folder))
+
+
+def heart_rate_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports().heart_rate_anomalies(warehouse(spark, folder))
+
+
+def calories_per_hour_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports().calories_per_hour_by_type(warehouse(spark, folder))
+
+
+def type_share_per_gym(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports().type_share_per_gym(warehouse(spark, folder))
+
+
+def member_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports().member_activity_span(warehouse(spark, folder))
+
+
+def running_monthly_calories(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports().running_monthly_calories(warehouse(spark, folder))
+
+
+def member_calorie_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports().member_calorie_deciles(warehouse(spark, folder))
+
+
+def sessions_per_member_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports().sessions_per_member_histogram(warehouse(spark, folder))
+
+
+def sigma_clip_calories(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports().sigma_clip_calories(warehouse(spark, folder))
+
+
+def remap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    b = built_warehouse(spark, folder)
+    remapped = load.remapped_sessions(b.clean, b.members, b.catalogues)
+    return _reports().remap_audit(remapped, b.catalogues.training_type)
+
+
+def bmi_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    return _reports().bmi_consistency(built_warehouse(spark, folder).clean)
+
+
+# ---- export feed reports -------------------------------------------------------------
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans import feed
+
+    return feed.column_profile(read_export_folder(spark, folder))
+
+
+def repeated_records_report(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans import feed
+
+    return feed.repeated_records_report(read_export_folder(spark, folder))
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans import feed
+
+    return feed.late_arrival_report(read_export_folder(spark, folder))
+
+
+def source_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans import feed
+
+    export, cats = inputs(spark, folder)
+    return feed.source_file_quality(export, cats.training_type)
+
+
+# ---- approximate reports ---------------------------------------------------------------
+
+
+def approx_distinct_members_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans import approx
+
+    return approx.approx_distinct_members_by_month(warehouse(spark, folder))
+
+
+def approx_calorie_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans import approx
+
+    return approx.approx_calorie_quantiles_by_type(warehouse(spark, folder))
+
+
+def approx_gym_type_members(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans import approx
+
+    return approx.approx_gym_type_members(warehouse(spark, folder))
+
+
+def approx_median_duration_by_gym(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans import approx
+
+    return approx.approx_median_duration_by_gym(warehouse(spark, folder))
+
+
+def approx_frequent_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans import approx
+
+    return approx.frequent_profiles(built_warehouse(spark, folder).clean)
+
+
+# ---- storage, views, incremental -----------------------------------------------------
+
+# Ingest-time cut used to split the export into an existing load and a newly arrived batch.
+DEFAULT_CUT = "2025-10-01 00:00:00"
+
+
+def register_warehouse_views(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.sources.warehouse_io import register_views, registered_counts
+
+    names = register_views(warehouse(spark, folder))
+    return registered_counts(spark, names)
+
+
+def stored_warehouse_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write over an older build (the first ingest-time slice), then read back the new one."""
+    from pyspark.sql import functions as F
+
+    from kettlebell.plans.incremental import load_from_frontier, split_by_ingest
+    from kettlebell.schema import WAREHOUSE_SCHEMAS
+    from kettlebell.sources.warehouse_io import read_warehouse, shared_location, write_warehouse
+
+    b = built_warehouse(spark, folder)
+    target = shared_location(spark, "warehouse")
+    older, _ = split_by_ingest(b.export, DEFAULT_CUT)
+    write_warehouse(load_from_frontier(older, b.catalogues), target)
+    write_warehouse(b.warehouse, target)
+    back = read_warehouse(spark, target)
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(name).alias("table_name"), "n", F.lit(len(WAREHOUSE_SCHEMAS[name].fields)).cast("long").alias("columns")
+        )
+        for name, df in back.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_clustered_fact(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.sources.warehouse_io import read_clustered_fact, shared_location
+    from kettlebell.sources.warehouse_io import write_clustered_fact as write
+
+    wh = warehouse(spark, folder)
+    target = shared_location(spark, "clustered")
+    write(wh.fact_session, wh.dim_member, target)
+    return read_clustered_fact(spark, target)
+
+
+def incremental_session_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Existing load from rows ingested up to the cut, then the later rows as a new batch
+    (merged twice, to show a replay changes nothing)."""
+    from kettlebell.plans.incremental import incremental_load, split_by_ingest
+    from kettlebell.sources.warehouse_io import shared_location
+
+    export, cats = inputs(spark, folder)
+    root = shared_location(spark, "incremental")
+    first, later = split_by_ingest(export, DEFAULT_CUT)
+    incremental_load(spark, root, first, cats)
+    incremental_load(spark, root, later, cats)
+    return incremental_load(spark, root, later, cats).fact_session
+
+
+def upsert_session_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans.incremental import current_state, merge_ledger, split_by_ingest
+    from kettlebell.sources.warehouse_io import shared_location
+
+    export = read_export_folder(spark, folder)
+    root = shared_location(spark, "current_sessions")
+    first, later = split_by_ingest(export, DEFAULT_CUT)
+    merge_ledger(spark, root, first)
+    merge_ledger(spark, root, later)
+    return current_state(merge_ledger(spark, root, later))
+
+
+def recompute_member_gyms_after_growth(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans.incremental import member_gym_changes, split_by_ingest
+
+    export = read_export_folder(spark, folder)
+    first, _ = split_by_ingest(export, DEFAULT_CUT)
+    before = load.build_members(cleaning.clean_sessions(first))
+    after = built_warehouse(spark, folder).members
+    return member_gym_changes(before, after)
+
+
+# ---- models ----------------------------------------------------------------------------
+
+
+def _typed_clean(spark: SparkSession, folder: str) -> DataFrame:
+    b = built_warehouse(spark, folder)
+    return load.lookup_workout_type(b.clean, b.catalogues.training_type)
+
+
+def calorie_model(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans.models import fit_calorie_model
+    from kettlebell.sources.warehouse_io import shared_location
+
+    fitted = fit_calorie_model(_typed_clean(spark, folder), shared_location(spark, "calorie_model"))
+    return fitted.scored
+
+
+def experience_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans.models import fit_experience_classifier
+    from kettlebell.sources.warehouse_io import shared_location
+
+    fitted = fit_experience_classifier(_typed_clean(spark, folder), shared_location(spark, "experience_model"))
+    return fitted.scored
+
+
+def member_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans import models
+
+    wh = warehouse(spark, folder)
+    kp = kpis.member_kpis(wh).withColumnRenamed("avg_avg_bpm", "avg_bpm").select(
+        "member_id", "sessions", "avg_calories", "avg_duration_hours", "avg_bpm", "age", "bmi"
+    )
+    features = kp.join(wh.dim_member.select("member_id", "fat_pct"), "member_id")
+    return models.member_segments(features)
+
+
+# ---- streaming -------------------------------------------------------------------------
+
+EXPORT_GLOB = "workout_log*.parquet"
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    from kettlebell.sources.warehouse_io import shared_location
+
+    return shared_location(spark, name)
+
+
+def stream_session_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.streaming import feed
+
+    root = _stream_root(spark, "stream_ingest")
+    feed.ingest(spark, feed.export_stream(spark, folder, glob=EXPORT_GLOB), root)
+    return feed.current_table(spark, root)
+
+
+def stream_validate_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.streaming import feed
+
+    root = _stream_root(spark, "stream_validate")
+    feed.validate(spark, feed.export_stream(spark, folder, glob=EXPORT_GLOB), root)
+    return feed.clean_table(spark, root)
+
+
+def stream_daily_type_activity(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.streaming import feed
+
+    root = _stream_root(spark, "stream_reports")
+    feed.validate_and_report(spark, feed.export_stream(spark, folder, glob=EXPORT_GLOB), root)
+    return spark.read.parquet(f"{root}/daily_type_activity")
+
+
+def stream_profile_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.streaming import feed
+
+    root = _stream_root(spark, "stream_profiles")
+    feed.validate_and_report(spark, feed.export_stream(spark, folder, glob=EXPORT_GLOB), root)
+    return spark.read.parquet(f"{root}/profile_totals")
+
+
+def stream_hourly_ingest_volume(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.streaming import feed
+
+    root = _stream_root(spark, "stream_hourly")
+    return feed.hourly_ingest_volume(spark, feed.export_stream(spark, folder, glob=EXPORT_GLOB), root)
+
+
+def stream_late_record_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.streaming import feed
+
+    root = _stream_root(spark, "stream_alerts")
+    return feed.write_alerts(spark, feed.export_stream(spark, folder, glob=EXPORT_GLOB), root)
