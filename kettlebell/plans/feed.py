@@ -28,15 +28,18 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
 def column_profile(export: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, exact distinct values (NaN once), minimum and maximum as text.
 
-    One aggregation computes every column's statistics; Spark orders NaN above all numbers
-    and compares text by code point, as required.
+    NULL counts and extremes come from one aggregation (Spark orders NaN above all numbers
+    and compares text by code point).  Distinct counts come from one unpivot of
+    (column, value-as-text) pairs -- the text form is one-to-one for each column's type --
+    that is de-duplicated with a partial aggregation before the shuffle and counted per
+    column, instead of one distinct aggregate per column.
     """
+    fields = export.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in export.schema.fields:
+    for f in fields:
         c = F.col(f.name)
         aggs += [
             count_if(c.isNull()).alias(f"{f.name}__nulls"),
-            F.count_distinct(c).alias(f"{f.name}__distinct"),
             F.min(c).alias(f"{f.name}__min"),
             F.max(c).alias(f"{f.name}__max"),
         ]
@@ -46,15 +49,26 @@ def column_profile(export: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(f.name).alias("column_name"),
                 F.col(f"{f.name}__nulls").alias("nulls"),
-                F.col(f"{f.name}__distinct").cast("long").alias("distinct_values"),
                 _as_text(F.col(f"{f.name}__min"), f.dataType).alias("min_value"),
                 _as_text(F.col(f"{f.name}__max"), f.dataType).alias("max_value"),
             )
-            for f in export.schema.fields
+            for f in fields
         ]
     )
-    return row.select(F.col("_rows").alias("rows"), F.explode(items).alias("_c")).select(
-        "_c.column_name", "rows", "_c.nulls", "_c.distinct_values", "_c.min_value", "_c.max_value"
+    stats = row.select(F.col("_rows").alias("rows"), F.explode(items).alias("_c")).select(
+        "_c.column_name", "rows", "_c.nulls", "_c.min_value", "_c.max_value"
+    )
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("k"), F.col(f.name).cast("string").alias("v")) for f in fields])
+    values = export.select(F.explode(pairs).alias("_p")).select("_p.k", "_p.v").where(F.col("v").isNotNull())
+    distinct = values.distinct().groupBy("k").agg(F.count(F.lit(1)).cast("long").alias("distinct_values"))
+    joined = stats.join(F.broadcast(distinct.withColumnRenamed("k", "column_name")), "column_name", "left")
+    return joined.select(
+        "column_name",
+        "rows",
+        "nulls",
+        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+        "min_value",
+        "max_value",
     )
 
 
