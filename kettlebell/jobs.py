@@ -467,7 +467,9 @@ def calorie_model(spark: SparkSession, folder: str) -> DataFrame:
     from kettlebell.plans.models import fit_calorie_model
     from kettlebell.sources.warehouse_io import shared_location
 
-    fitted = fit_calorie_model(_typed_clean(spark, folder), shared_location(spark, "calorie_model"))
+    path = shared_location(spark, "calorie_model")
+    fitted = fit_calorie_model(_typed_clean(spark, folder), f"{path}/model")
+    _report_metrics(spark, path, {k: float(v) for k, v in fitted.metrics.items() if v is not None})
     return fitted.scored
 
 
@@ -475,10 +477,20 @@ def experience_classifier(spark: SparkSession, folder: str) -> DataFrame:
     from kettlebell.plans.models import fit_experience_classifier
     from kettlebell.sources.warehouse_io import shared_location
 
-    fitted = fit_experience_classifier(_typed_clean(spark, folder), shared_location(spark, "experience_model"))
+    path = shared_location(spark, "experience_model")
+    fitted = fit_experience_classifier(_typed_clean(spark, folder), f"{path}/model")
+    metrics = {"accuracy": float(fitted.metrics["accuracy"] or 0.0)}
+    metrics.update({f"actual_{a}_predicted_{p}": float(n) for (a, p), n in fitted.metrics["confusion"].items()})
+    _report_metrics(spark, path, metrics)
     return fitted.scored
 
 
+def _report_metrics(spark: SparkSession, path: str, metrics: dict[str, float]) -> None:
+    """Store the held-out metrics next to the saved model, one row per metric."""
+    rows = sorted(metrics.items())
+    spark.createDataFrame(rows, "metric string, value double").coalesce(1).write.mode("overwrite").json(f"{path}/metrics")
+
+
 def member_segments(spark: SparkSession, folder: str) -> DataFrame:
     from kettlebell.plans import models
 
