@@ -31,6 +31,7 @@ from kettlebell.llm.stored import stored
 
 ANCHOR = 32
 BUFFER = 1 << 20
+_PACKED = 8
 _POSITION = np.uint64(BUFFER * 2 - 1)
 _FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, 1 << k, 1 << 64) | 1) for k in range(9)]
 
@@ -113,30 +114,61 @@ def _segments(pieces: list[Piece], length: int) -> tuple[np.ndarray, ...]:
     return grams[at].view(np.int64), whole.view(np.int64), np.array([p.doc for p in pieces])[who], low + shift, high + shift
 
 
+def _first_letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Suffixes ordered by their first eight bytes, the first place of each one's equals,
+    and how many bytes each shares with the one before, -1 if eight or more."""
+    packed, width = np.concatenate([data, np.zeros(_PACKED, np.uint8)]).astype(np.uint64), 1
+    while width < _PACKED:
+        packed = (packed[:-width] << np.uint64(8 * width)) | packed[width:]
+        width *= 2
+    packed = packed[: len(data)]
+    order = np.argsort(packed)
+    step = packed[order[1:]] ^ packed[order[:-1]]
+    common = np.zeros(len(data) + 1, np.int16)
+    for k in range(1, _PACKED):
+        common[1:-1] += step < np.uint64(1 << (64 - 8 * k))
+    common[1:-1][step == 0] = -1
+    rank = np.empty(len(data), np.int64)
+    rank[order] = np.maximum.accumulate(np.where(common[:-1] >= 0, np.arange(len(data)), 0))
+    return order, rank, common
+
+
+def _sort_further(order: np.ndarray, rank: np.ndarray, length: int) -> None:
+    """Orders suffixes by at least ``length`` bytes, twice as many in each round; only those
+    still equal to a neighbour are touched."""
+    n, depth = len(order), _PACKED
+    tied = np.ones(n, bool)
+    while depth < length:
+        ranks = rank[order]
+        tied = np.concatenate([[False], ranks[1:] == ranks[:-1]])
+        tied[:-1] |= tied[1:]
+        places = np.flatnonzero(tied)
+        if not len(places):
+            return
+        members, old = order[places], ranks[places]
+        ahead = members + depth
+        key = old * np.int64(n + 1) + np.where(ahead < n, rank[np.minimum(ahead, n - 1)] + 1, 0)
+        by = np.argsort(key)
+        members, key = members[by], key[by]
+        order[places] = members
+        rank[members] = np.maximum.accumulate(np.where(np.concatenate([[True], key[1:] != key[:-1]]), places, 0))
+        depth *= 2
+
+
 def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
     """Starts of the windows in each text that occur at least twice among all ``texts``."""
     data = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8)
     n = len(data)
-    # Suffixes in the order of their first bytes, twice as many in each round.
-    rank = np.unique(data, return_inverse=True)[1].astype(np.int64)
-    depth = 1
-    while True:
-        key = rank * np.int64(n + 1)
-        key[: n - depth] += rank[depth:] + 1
-        order = np.argsort(key)
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.concatenate([[0], np.diff(key[order]) != 0]))
-        depth *= 2
-        if depth >= length or rank[order[-1]] == n - 1:
-            break
+    order, rank, common = _first_letters(data)
+    # Borders found in the last round close the intervals that the next one expands.
+    high = np.flatnonzero(common[1:] == _PACKED - 1)
+    low = rank[order[high]]
+    _sort_further(order, rank, length)
     place = np.empty(n, np.int64)
     place[order] = np.arange(n)
     letter, back = data[order - 1], place[order - 1]
 
-    common = np.full(n + 1, -1, np.int16)  # length that tells a suffix from the one before it
-    common[[0, n]] = 0
-    low, high = np.array([0]), np.array([n - 1])
-    for size in range(length):
+    for size in range(_PACKED, length):
         widths = high - low + 1
         which = np.repeat(np.arange(len(low)), widths)
         inside = np.arange(len(which)) - np.repeat(np.cumsum(widths) - widths, widths) + low[which]
@@ -185,8 +217,9 @@ def repeated_ranges(docs: DataFrame, length: int = 200, task_segments: int = 200
     several = mixed.where("copies > 1").select("anchor", "whole")
     equal = candidates.where("alike").select("id", "low", "high").unionByName(candidates.where("not alike").join(several, ["anchor", "whole"]).select("id", "low", "high"))
 
-    crowded = mixed.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).withColumn("crowded", F.col("kinds") > task_segments).drop("kinds")
-    wanted = mixed.join(crowded, "anchor").select("one.id", F.struct("anchor", "one.low", "one.high", "copies", "crowded").alias("s"))
+    crowded = mixed.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > task_segments)
+    crowded = stored(crowded.select("anchor", F.lit(True).alias("crowded")))
+    wanted = mixed.join(crowded, "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False))).select("one.id", F.struct("anchor", "one.low", "one.high", "copies", "crowded").alias("s"))
     wanted = wanted.groupBy("id").agg(F.collect_list("s").alias("s"))
     texts = docs.join(wanted, "id").select("id", "text", "s")
 
