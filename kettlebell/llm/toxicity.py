@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kettlebell.llm.stored import stored
+
 CACHE_ENTRIES = 400_000
 WINDOW = 60
 END = "$"
@@ -58,9 +60,14 @@ class Lexicon:
                 node = self.children[node][letter]
             self.ends[node] = k
         self.most = max((t.edits for t in terms), default=0)
-        self.start = self._closed({(0, 0, "")})
-        self._steps: dict[tuple[frozenset, str], frozenset] = {}
-        self._known: dict[str, tuple[int, int] | None] = {}
+        start = self._closed({(0, 0, "")})
+        self._numbers: dict[frozenset, int] = {frozenset(): 0, start: 1}
+        self._states = [frozenset(), start]
+        self._steps: list[dict[str, int]] = [{}, {}]
+        self._found: dict[str, tuple[int, int]] = {}
+        self._clean: set[str] = set()
+        self._stems: set[int] = set()
+        self._looked_at = 0
 
     def _closed(self, states: set) -> frozenset:
         """With every state that skipping letters of a term reaches."""
@@ -73,58 +80,72 @@ class Lexicon:
                 todo += new
         return frozenset(states)
 
-    def step(self, states: frozenset, letter: str) -> frozenset:
-        """States after reading ``letter``: kept, replaced, added, or swapped with the next."""
-        key = states, letter
-        if key not in self._steps:
-            new = set()
-            for node, edits, due in states:
-                if due:
-                    if letter == due:
-                        new.add((node, edits, ""))
-                    continue
-                if letter in self.children[node]:
-                    new.add((self.children[node][letter], edits, ""))
-                if edits < self.most:
-                    new.add((node, edits + 1, ""))
-                    for other, child in self.children[node].items():
-                        new.add((child, edits + 1, ""))
-                        if letter in self.children[child]:
-                            new.add((self.children[child][letter], edits + 1, other))
-            self._steps[key] = self._closed(new)
-        return self._steps[key]
-
-    def _matches(self, states: frozenset, whole: bool) -> Iterator[tuple[int, int]]:
-        for node, edits, due in states:
+    def _step(self, state: int, letter: str) -> int:
+        """The state after reading ``letter``: kept, replaced, added, or swapped with the next."""
+        new = set()
+        for node, edits, due in self._states[state]:
+            if due:
+                if letter == due:
+                    new.add((node, edits, ""))
+                continue
+            if letter in self.children[node]:
+                new.add((self.children[node][letter], edits, ""))
+            if edits < self.most:
+                new.add((node, edits + 1, ""))
+                for other, child in self.children[node].items():
+                    new.add((child, edits + 1, ""))
+                    if letter in self.children[child]:
+                        new.add((self.children[child][letter], edits + 1, other))
+        closed = self._closed(new)
+        if closed not in self._numbers:
+            self._numbers[closed] = len(self._states)
+            self._states.append(closed)
+            self._steps.append({})
+        self._steps[state][letter] = self._numbers[closed]
+        return self._numbers[closed]
+
+    def _matches(self, state: int, whole: bool) -> Iterator[tuple[int, int]]:
+        for node, edits, due in self._states[state]:
             k = self.ends[node]
             if k is not None and not due and self.terms[k].whole == whole and edits <= self.terms[k].edits:
                 yield edits, k
 
     def find(self, word: str) -> tuple[int, int] | None:
         """``(edits, term)`` of the closest term in ``word``, or nothing."""
-        if word in self._known:
-            return self._known[word]
-        states, found = self.start, []
+        state, path = 1, []
         for letter in word:
-            states = self.step(states, letter)
-            if not states:
+            following = self._steps[state].get(letter)
+            state = self._step(state, letter) if following is None else following
+            if not state:
                 break
-            found += self._matches(states, False)
-        found += self._matches(states, True)
-        if len(self._known) >= CACHE_ENTRIES:
-            self._known.clear()
-            self._steps.clear()
-        self._known[word] = min(found, default=None)
-        return self._known[word]
+            path.append(state)
+        stems = [m for s in set(path) & self._stem_ends() for m in self._matches(s, False)]
+        return min([*stems, *self._matches(state, True)], default=None)
+
+    def _stem_ends(self) -> set[int]:
+        """States in which a stem has been read; looked at once for each new state."""
+        for state in range(self._looked_at, len(self._states)):
+            if any(self._matches(state, False)):
+                self._stems.add(state)
+        self._looked_at = len(self._states)
+        return self._stems
 
     def hits(self, text: str) -> list[tuple[int, int, bool]]:
         """``(term, edits, quoted)`` of each occurrence in a text."""
         text = text.lower()
-        bad = {w for w in set(_WORD.findall(text)) if self.find(w)}
+        words = set(_WORD.findall(text)) - self._clean
+        for word in words - self._found.keys():
+            if found := self.find(word):
+                self._found[word] = found
+            else:
+                self._clean.add(word)
+        bad = words & self._found.keys()
+        if len(self._clean) + len(self._found) > CACHE_ENTRIES:
+            self._clean = set()
         out = []
         for m in _WORD.finditer(text) if bad else ():
             if m[0] in bad:
-                edits, term = self.find(m[0])
+                edits, term = self._found[m[0]]
                 before, after = text[max(0, m.start() - WINDOW) : m.start()], text[m.end() : m.end() + WINDOW]
                 quoted = len(_OPEN.findall(before)) % 2 == 1 and bool(_CLOSE.search(after))
                 out.append((term, edits, quoted or bool(_REPORT.search(before[-25:]))))
@@ -156,15 +177,18 @@ def _choose_terms(counts: dict[str, tuple[int, int]]) -> list[Term]:
     return chosen
 
 
-def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", support: int = 6, purity: float = 0.9) -> tuple[list[Term], np.ndarray]:
+def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", support: int = 6, share: float = 0.01, purity: float = 0.9) -> tuple[list[Term], np.ndarray]:
     """Lexicon and model weights from labelled texts.
 
-    A beginning of at least four letters enters if ``support`` toxic documents have it and
-    their share is ``purity`` or more.  Misspelled forms of a term count only if they, too,
+    A beginning of at least four letters enters if at least ``support`` toxic documents and
+    a ``share`` of all of them have it, and ``purity`` of the documents that have it are
+    toxic.  Copies of a text count once, so that its other words don't enter.  Misspelled forms of a term count only if they, too,
     keep to toxic documents.  The result is small: it grows with what the labelled rows
     hold, so the caller bounds those.
     """
-    rows = labelled.select(F.col(text_col).cast("string"), F.col(label_col).cast("int")).where("toxic is not null" if label_col == "toxic" else F.col(label_col).isNotNull())
+    rows = stored(labelled.select(F.col(text_col).cast("string"), F.col(label_col).cast("int")).where(F.col(label_col).isNotNull()).dropDuplicates([text_col]))
+    toxic = rows.agg(F.sum(label_col)).first()[0] or 0
+    support = max(support, int(share * toxic))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter(), Counter()
@@ -230,4 +254,5 @@ def score(docs: DataFrame, terms: list[Term], weights: np.ndarray, text_col: str
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic", max_rows: int = 20_000) -> DataFrame:
     """Texts of at most ``max_rows`` labelled documents, chosen by a hash of their id."""
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col, label_col).orderBy(F.xxhash64(id_col), id_col).limit(max_rows)
-    return docs.select(id_col, "text").join(chosen, id_col).select("text", F.col(label_col).alias("toxic"))
+    # At most max_rows ids and labels, so they may go to every task; no text is shuffled.
+    return docs.select(id_col, "text").join(F.broadcast(chosen), id_col).select("text", F.col(label_col).alias("toxic"))
