@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kettlebell.operators.materialize import materialize
 from kettlebell.plans import cleaning, kpis, load, validation
 from kettlebell.schema import Catalogues, Warehouse
-from kettlebell.sources.export import read_catalogues, read_export_folder
+from kettlebell.sources.export import CATALOGUES, read_catalogues, read_export_folder, table_path
+from kettlebell.sources.warehouse_io import publish_warehouse, read_current_warehouse, shared_location
 
 
 @dataclass
@@ -29,25 +30,32 @@ class Built:
     warehouse: Warehouse
 
 
-_BUILDS: dict[tuple[str, str], Built] = {}
+_BUILDS: dict[tuple[str, str], tuple[list, Built]] = {}
 
 
 def inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, Catalogues]:
     return read_export_folder(spark, folder), read_catalogues(spark, folder)
 
 
+def delivered_files(spark: SparkSession, folder: str) -> list:
+    """Path, size and time of each file that a build reads; lists them without reading."""
+    paths = [table_path(folder, name) for name in ("workout_log", *CATALOGUES)]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    return sorted(tuple(f) for f in files.collect())
+
+
 def built_warehouse(spark: SparkSession, folder: str) -> Built:
-    """The warehouse built from ``folder``; computed once per session and folder."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
-    if key not in _BUILDS:
+    """The warehouse built from ``folder``; built anew when a file of the delivery changes."""
+    key, files = (spark.sparkContext.applicationId, folder), delivered_files(spark, folder)
+    if key not in _BUILDS or _BUILDS[key][0] != files:
         export, cats = inputs(spark, folder)
         validation.enforce(validation.catalogue_checks(cats))
         clean = materialize(cleaning.clean_sessions(export))
         members = load.build_members(clean)
         wh = load.assemble_warehouse(clean, cats, members)
         wh.fact_session = materialize(wh.fact_session)
-        _BUILDS[key] = Built(export, cats, clean, members, wh)
-    return _BUILDS[key]
+        _BUILDS[key] = files, Built(export, cats, clean, members, wh)
+    return _BUILDS[key][1]
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -128,7 +136,16 @@ def build_fact_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_warehouse_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse(spark, folder).fact_session
+    """Full refresh into storage; returns the stored fact.
+
+    Rejected records and sessions of unknown type are written beside the warehouse.  All
+    eight tables are validated before any of them is written.
+    """
+    b, root = built_warehouse(spark, folder), shared_location(spark, "warehouse")
+    cleaning.quarantined_sessions(b.export).write.parquet(os.path.join(root, "quarantine"))
+    load.dropped_sessions(b.clean, b.catalogues.training_type).write.parquet(os.path.join(root, "dropped_sessions"))
+    publish_warehouse(b.warehouse, root)
+    return read_current_warehouse(spark, root).fact_session
 
 
 # ---- views and analyses --------------------------------------------------------------

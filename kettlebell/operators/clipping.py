@@ -19,8 +19,6 @@ from pyspark.sql.types import DecimalType
 from kettlebell.functions.rounding import DEC0, units
 from kettlebell.operators.materialize import materialize
 
-MAX_ROUNDS = 1000
-
 
 def _keep_condition(group: str, x: Column, stats: dict, k: int) -> Column:
     cond = None
@@ -65,7 +63,7 @@ def sigma_clip(df: DataFrame, group: str, value: str, scale: int = 0, k: int = 3
             if g in active and active[g][0][0] == v[0]:
                 finished[g] = (active[g][0], active[g][1])
         still = {g: v for g, v in current.items() if g not in finished}
-        if not still or rounds > MAX_ROUNDS:
+        if not still:
             break
         for g, v in still.items():
             active[g] = (v, rounds)

@@ -24,7 +24,8 @@ def unpivot_counts(agg_row: DataFrame, names: Sequence[str], name_col: str, valu
 
 
 def count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+    """Rows where ``cond`` holds; 0 for an empty table."""
+    return F.coalesce(F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("long")
 
 
 def not_null_report(df: DataFrame, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kettlebell.plans import cleaning, load, validation
 from kettlebell.schema import EXPORT, EXPORT_COLUMNS, Catalogues, Warehouse
+from kettlebell.sources.current import current_version, switch_version
 from kettlebell.sources.warehouse_io import publish_warehouse, read_current_warehouse
 
 
@@ -36,26 +37,17 @@ def frontier(rows: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def _state_pointer(root: str) -> str:
-    return os.path.join(root, "_current")
-
-
 def read_state(spark: SparkSession, root: str) -> DataFrame | None:
     """The current stored state under ``root``, or None if nothing is stored yet."""
-    try:
-        where = spark.read.schema("path string").json(_state_pointer(root)).first()
-    except Exception:
-        return None
-    if where is None:
-        return None
-    return spark.read.schema(EXPORT).parquet(where["path"])
+    path = current_version(spark, root)
+    return None if path is None else spark.read.schema(EXPORT).parquet(path)
 
 
 def write_state(spark: SparkSession, root: str, state: DataFrame) -> str:
     """Write ``state`` to a new folder under ``root`` and switch the pointer to it."""
     path = os.path.join(root, f"v-{uuid.uuid4().hex}")
     state.select(*EXPORT_COLUMNS).write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").json(_state_pointer(root))
+    switch_version(spark, root, path)
     return path
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kettlebell.functions.dates import cyclic_date, weekday_sunday0
-from kettlebell.operators.joins import band_join, hot_split_join, lookup_key, remap_to_allowed
+from kettlebell.operators.joins import band_join, bounded_broadcast, hot_split_join, lookup_key, remap_to_allowed
 from kettlebell.operators.numbering import GYM_SHARE_CUTS, allocate_by_share, number_distinct
 from kettlebell.schema import (
     DIM_MEMBER,
@@ -97,7 +97,7 @@ def lookup_workout_type(clean: DataFrame, training_type: DataFrame, how: str = "
 def dropped_sessions(clean: DataFrame, training_type: DataFrame) -> DataFrame:
     """Cleaned sessions the load drops because their type matches no name exactly."""
     known = training_type.select(F.col("training_type").alias("workout_type")).distinct()
-    return clean.join(F.broadcast(known), "workout_type", "left_anti").select("row_id", "workout_type")
+    return clean.join(bounded_broadcast(known), "workout_type", "left_anti").select("row_id", "workout_type")
 
 
 def classify_bmi(sessions: DataFrame, bmi_band: DataFrame) -> DataFrame:

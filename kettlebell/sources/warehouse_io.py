@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kettlebell.operators.materialize import checkpoint_dir
 from kettlebell.plans.validation import enforce, validate_warehouse
 from kettlebell.schema import DIM_MEMBER, FACT_SESSION, WAREHOUSE_SCHEMAS, Warehouse, conform
+from kettlebell.sources.current import current_version, switch_version
 
 
 def shared_location(spark: SparkSession, name: str) -> str:
@@ -48,12 +49,15 @@ def publish_warehouse(wh: Warehouse, root: str, validate: bool = True) -> str:
     spark = wh.fact_session.sparkSession
     build = os.path.join(root, f"build-{uuid.uuid4().hex}")
     write_warehouse(wh, build, validate)
-    spark.createDataFrame([(build,)], "build string").coalesce(1).write.mode("overwrite").json(os.path.join(root, "_current"))
+    switch_version(spark, root, build)
     return build
 
 
 def current_build(spark: SparkSession, root: str) -> str:
-    return spark.read.schema("build string").json(os.path.join(root, "_current")).first()["build"]
+    build = current_version(spark, root)
+    if build is None:
+        raise FileNotFoundError(f"no warehouse is stored under {root}")
+    return build
 
 
 def read_current_warehouse(spark: SparkSession, root: str) -> Warehouse:

@@ -18,9 +18,6 @@ JOBS = {
     "type_kpis": jobs.type_kpis,
     "monthly_type_kpis": jobs.monthly_type_kpis,
     "member_kpis": jobs.member_kpis,
-    "gym_type_kpis": jobs.gym_type_kpis,
-    "sessions_above_type_mean": jobs.sessions_above_type_mean,
-    "invalid_sessions": jobs.invalid_sessions,
 }
 
 

@@ -96,3 +96,29 @@ def test_stream_restart_gives_the_batch_result(spark, sf0001, tmp_path):
     assert _same(daily, feed.daily_type_activity(cleaning.clean_sessions(export)))
     totals = spark.read.parquet(os.path.join(root, "profile_totals"))
     assert _same(totals, feed.profile_totals(cleaning.clean_sessions(export)))
+
+
+def test_interrupted_switch_keeps_the_last_version(spark, tmp_path):
+    from kettlebell.sources.current import current_version, switch_version
+
+    root = str(tmp_path / "state")
+    assert current_version(spark, root) is None
+    for n in range(1, 12):
+        switch_version(spark, root, f"{root}/v-{n}")
+    (tmp_path / "state" / "_current" / "_temporary").mkdir()  # what a stopped writer leaves
+    assert current_version(spark, root) == f"{root}/v-11"
+
+
+def test_load_stores_rejects_and_follows_the_delivery(spark, sf001, tmp_path):
+    import shutil
+
+    from kettlebell.schema import CATALOGUES
+
+    for name in CATALOGUES:
+        shutil.copy(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    log = spark.read.parquet(f"{sf001}/workout_log.parquet")
+    log.where("row_id % 9 = 0").write.parquet(str(tmp_path / "workout_log.parquet"))
+    before = jobs.load_warehouse_fact(spark, str(tmp_path)).count()
+    log.where("row_id % 9 = 1").write.mode("append").parquet(str(tmp_path / "workout_log.parquet"))
+    after = jobs.load_warehouse_fact(spark, str(tmp_path))
+    assert 0 < before < after.count() and "build-" in after.inputFiles()[0]
