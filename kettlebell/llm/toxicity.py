@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from kettlebell.llm.stored import stored
 
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 200_000
+PART_COUNTS = 200_000
 WINDOW = 60
 END = "$"
 _WORD = re.compile(r"\w+(?:[@!$*]\w+)*")
@@ -192,12 +193,21 @@ def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter(), Counter()
+
+        def counts() -> pa.RecordBatch:
+            keys = list(seen[0].keys() | seen[1].keys())
+            columns = [pa.array(keys, pa.string()), *(pa.array([s[k] for k in keys], pa.int64()) for s in (seen[1], seen[0]))]
+            for s in seen:
+                s.clear()
+            return pa.RecordBatch.from_arrays(columns, ["start", "toxic", "clean"])
+
         for batch in batches:
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
                 words = {w + END for w in _WORD.findall((text or "").lower())}
                 seen[toxic].update({w[:n] for w in words for n in range(4, min(len(w), 14) + 1)})
-        keys = list(seen[0] | seen[1])
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), *(pa.array([s[k] for k in keys], pa.int64()) for s in (seen[1], seen[0]))], ["start", "toxic", "clean"])
+                if len(seen[0]) + len(seen[1]) > PART_COUNTS:
+                    yield counts()
+        yield counts()
 
     starts = rows.mapInArrow(count, "start string, toxic long, clean long").groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     telling = starts.where((F.col("toxic") >= support) & (F.col("toxic") >= purity * (F.col("toxic") + F.col("clean"))))
