@@ -210,7 +210,9 @@ def repeated_ranges(docs: DataFrame, length: int = 200, task_segments: int = 200
 
     segments = stored(docs.select("id", "text").mapInArrow(find, "anchor long, whole long, id long, low long, high long"))
     shared = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b")).where("n > 1")
-    candidates = stored(segments.join(shared.select("anchor", (F.col("a") == F.col("b")).alias("alike")), "anchor"))
+    # Stored before the join, so that Spark can split the task of an anchor with many segments.
+    shared = stored(shared.select("anchor", (F.col("a") == F.col("b")).alias("alike")))
+    candidates = stored(segments.join(shared, "anchor"))
     # Where the segments of an anchor differ, one of each kind stands for its copies.
     mixed = candidates.where("not alike").groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "low", "high")).alias("one"))
     mixed = stored(mixed)
@@ -262,7 +264,7 @@ def repeated_ranges(docs: DataFrame, length: int = 200, task_segments: int = 200
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.full(len(at), doc)), pa.array(at + low)], ["window", "id", "low"])
 
     windows = parts.where("crowded").select("id", "low", "data").mapInArrow(each_window, "window long, id long, low long")
-    twice = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    twice = stored(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"))
     counted = windows.join(twice, "window").select("id", "low", F.col("low").alias("high"))
     return equal.unionByName(edges).unionByName(counted)
 
