@@ -1,16 +1,19 @@
 """Runnable jobs: each takes a SparkSession and a delivery folder (the export
 ``workout_log.parquet`` and the five catalogues) and returns a DataFrame.
 
-Most reports need the built warehouse.  ``built_warehouse`` runs the load once per session
-and folder -- clean sessions and the fact are checkpointed to the shared checkpoint folder,
-members by the numbering step -- and later reports in the same session reuse it, as reports
-would read a stored warehouse.
+Most reports need the built warehouse.  ``built_warehouse`` keeps one build per session and
+folder.  Each part is built when first asked for -- clean sessions and the fact are
+checkpointed to the shared checkpoint folder, members by the numbering step -- and later
+reports in the same session reuse it, as reports would read a stored warehouse.
+
+Reports refuse a delivery whose catalogues break a rule.  Checks count what is wrong with it
+instead, and jobs on the sessions alone do not look at the catalogues.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,13 +24,40 @@ from kettlebell.sources.export import CATALOGUES, read_catalogues, read_export_f
 from kettlebell.sources.warehouse_io import publish_warehouse, read_current_warehouse, shared_location
 
 
-@dataclass
 class Built:
-    export: DataFrame
-    catalogues: Catalogues
-    clean: DataFrame
-    members: DataFrame
-    warehouse: Warehouse
+    """The parts of one delivery's build."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    @cached_property
+    def export(self) -> DataFrame:
+        return read_export_folder(self._spark, self._folder)
+
+    @cached_property
+    def catalogues(self) -> Catalogues:
+        return read_catalogues(self._spark, self._folder)
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return materialize(cleaning.clean_sessions(self.export))
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return load.build_members(self.clean)
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """All eight tables, whether or not they satisfy the table rules."""
+        wh = load.assemble_warehouse(self.clean, self.catalogues, self.members)
+        wh.fact_session = materialize(wh.fact_session)
+        return wh
+
+    @cached_property
+    def accepted(self) -> Warehouse:
+        """The warehouse of a delivery whose catalogues satisfy every rule."""
+        validation.enforce(validation.catalogue_checks(self.catalogues))
+        return self.warehouse
 
 
 _BUILDS: dict[tuple[str, str], tuple[list, Built]] = {}
@@ -48,18 +78,12 @@ def built_warehouse(spark: SparkSession, folder: str) -> Built:
     """The warehouse built from ``folder``; built anew when a file of the delivery changes."""
     key, files = (spark.sparkContext.applicationId, folder), delivered_files(spark, folder)
     if key not in _BUILDS or _BUILDS[key][0] != files:
-        export, cats = inputs(spark, folder)
-        validation.enforce(validation.catalogue_checks(cats))
-        clean = materialize(cleaning.clean_sessions(export))
-        members = load.build_members(clean)
-        wh = load.assemble_warehouse(clean, cats, members)
-        wh.fact_session = materialize(wh.fact_session)
-        _BUILDS[key] = files, Built(export, cats, clean, members, wh)
+        _BUILDS[key] = files, Built(spark, folder)
     return _BUILDS[key][1]
 
 
 def warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    return built_warehouse(spark, folder).warehouse
+    return built_warehouse(spark, folder).accepted
 
 
 # ---- cleaning ------------------------------------------------------------------------
@@ -138,13 +162,17 @@ def build_fact_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def load_warehouse_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh into storage; returns the stored fact.
 
-    Rejected records and sessions of unknown type are written beside the warehouse.  All
-    eight tables are validated before any of them is written.
+    All eight tables are validated before anything is written.  Rejected records, their count
+    per rule and sessions of unknown type are written beside the warehouse.
     """
     b, root = built_warehouse(spark, folder), shared_location(spark, "warehouse")
-    cleaning.quarantined_sessions(b.export).write.parquet(os.path.join(root, "quarantine"))
+    validation.enforce(validation.catalogue_checks(b.catalogues))
+    validation.enforce(validation.validate_warehouse(b.warehouse))
+    rejected = os.path.join(root, "quarantine")
+    cleaning.quarantined_sessions(b.export).write.parquet(rejected)
+    cleaning.rejected_rule_counts(spark.read.parquet(rejected)).write.parquet(os.path.join(root, "rejected_rule_counts"))
     load.dropped_sessions(b.clean, b.catalogues.training_type).write.parquet(os.path.join(root, "dropped_sessions"))
-    publish_warehouse(b.warehouse, root)
+    publish_warehouse(b.warehouse, root, validate=False)
     return read_current_warehouse(spark, root).fact_session
 
 
@@ -220,7 +248,7 @@ def _dims_only(dims: dict[str, DataFrame]) -> Warehouse:
 
 
 def validate_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.validate_warehouse(warehouse(spark, folder))
+    return validation.validate_warehouse(built_warehouse(spark, folder).warehouse)
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,15 +76,17 @@ def unique_violations(df: DataFrame, column: str) -> DataFrame:
 def foreign_key_violations(
     child: DataFrame, cols: Sequence[str], parent: DataFrame, parent_cols: Sequence[str]
 ) -> DataFrame:
-    """One row, ``violations``: child rows (repeats included) whose non-NULL key has no parent."""
+    """One row, ``violations``: child rows (repeats included) whose non-NULL key has no parent.
+
+    Child rows are counted per key before the join, so a key with a large share of all rows
+    costs one joined row.
+    """
     cols, parent_cols = list(cols), list(parent_cols)
     keys = parent.select(*[F.col(p).alias(f"_pk{i}") for i, p in enumerate(parent_cols)]).distinct()
     present = F.lit(True)
     for c in cols:
         present = present & F.col(c).isNotNull()
-    cond = None
-    for i, c in enumerate(cols):
-        e = child[c] == keys[f"_pk{i}"]
-        cond = e if cond is None else cond & e
-    orphans = child.where(present).join(keys, cond, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("long").alias("violations"))
+    named = [F.col(c).alias(f"_pk{i}") for i, c in enumerate(cols)]
+    counted = child.where(present).groupBy(*named).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = counted.join(keys, [f"_pk{i}" for i in range(len(cols))], "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kettlebell.functions.dates import utc_date, utc_text
 from kettlebell.functions.rounding import DEC0, ratio_round
 from kettlebell.operators.joins import bounded_broadcast
 from kettlebell.operators.quality import count_if
@@ -18,7 +19,7 @@ HOUR_MICROS = 3_600_000_000
 def _as_text(c: Column, dtype: T.DataType) -> Column:
     """Display text of a value: ISO-8601 UTC for timestamps, plain decimals for numbers."""
     if isinstance(dtype, T.TimestampType):
-        return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
+        return utc_text(c)
     if isinstance(dtype, T.DoubleType):
         whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
         return F.when(F.isnan(c), F.lit("NaN")).when(whole, F.format_string("%.1f", c)).otherwise(c.cast("string"))
@@ -58,7 +59,9 @@ def column_profile(export: DataFrame) -> DataFrame:
     stats = row.select(F.col("_rows").alias("rows"), F.explode(items).alias("_c")).select(
         "_c.column_name", "rows", "_c.nulls", "_c.min_value", "_c.max_value"
     )
-    pairs = F.array(*[F.struct(F.lit(f.name).alias("k"), F.col(f.name).cast("string").alias("v")) for f in fields])
+    # Microseconds tell timestamps apart where local time repeats an hour.
+    plain = {f.name: F.unix_micros(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in fields}
+    pairs = F.array(*[F.struct(F.lit(n).alias("k"), c.cast("string").alias("v")) for n, c in plain.items()])
     values = export.select(F.explode(pairs).alias("_p")).select("_p.k", "_p.v").where(F.col("v").isNotNull())
     distinct = values.distinct().groupBy("k").agg(F.count(F.lit(1)).cast("long").alias("distinct_values"))
     joined = stats.join(F.broadcast(distinct.withColumnRenamed("k", "column_name")), "column_name", "left")
@@ -107,7 +110,7 @@ def late_arrival_report(export: DataFrame) -> DataFrame:
     largest lag in hours (exact, from microseconds)."""
     lag = F.unix_micros("ingested_at") - F.unix_micros("recorded_at")
     rows = export.where(F.col("recorded_at").isNotNull()).select(
-        F.trunc(F.to_date("recorded_at"), "month").alias("month_start"), lag.alias("_lag")
+        F.trunc(utc_date("recorded_at"), "month").alias("month_start"), lag.alias("_lag")
     )
     agg = rows.groupBy("month_start").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),

@@ -74,7 +74,7 @@ def current_state(ledger: DataFrame) -> DataFrame:
 
 def split_by_ingest(export: DataFrame, cut: str) -> tuple[DataFrame, DataFrame]:
     """Rows ingested up to ``cut`` (an ISO UTC timestamp) and rows after it."""
-    t = F.to_timestamp(F.lit(cut))
+    t = F.to_timestamp(F.lit(f"{cut}+00:00"))
     return export.where(F.col("ingested_at") <= t), export.where(F.col("ingested_at") > t)
 
 

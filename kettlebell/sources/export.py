@@ -1,12 +1,13 @@
 """Reading the session export and the catalogues with their declared schemas.
 
 A file whose columns or types differ from the declaration is an error, never a silent
-cast: the footer schema is compared before the typed read.
+cast: the footer schema of every file is compared before the typed read.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,10 +31,21 @@ def _check(found: T.StructType, declared: T.StructType, what: str) -> None:
         raise SchemaMismatch(f"{what}: expected {want}, found {got}")
 
 
+def _check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Compare the schema of each Parquet file under ``path``; only footers are read."""
+    whole = spark.read.parquet(path)
+    _check(whole.schema, schema, path)
+    if len(whole.inputFiles()) > 1:
+        files = [r.path for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+        with ThreadPoolExecutor(16) as readers:
+            for file, found in zip(files, readers.map(lambda f: spark.read.parquet(f).schema, files)):
+                _check(found, schema, file)
+
+
 def read_typed(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with ``schema``; fail if the stored schema differs."""
+    """Read ``path`` with ``schema``; fail if the schema of any stored file differs."""
     if fmt == "parquet":
-        _check(spark.read.parquet(path).schema, schema, path)
+        _check_files(spark, path, schema)
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
         return (

@@ -23,6 +23,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kettlebell.functions.dates import utc_date, utc_hour
 from kettlebell.functions.rounding import ratio_round
 from kettlebell.plans import cleaning, incremental
 from kettlebell.plans.kpis import mean_of, sums
@@ -102,7 +103,7 @@ def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
 def daily_type_activity(clean: DataFrame) -> DataFrame:
     """Sessions, calories and mean duration per (UTC day of recorded_at, known type)."""
     known = clean.where(F.col("workout_type").isin(list(KNOWN_TYPES)))
-    agg = known.groupBy(F.to_date("recorded_at").alias("day"), "workout_type").agg(*sums("calories", "duration_hours"))
+    agg = known.groupBy(utc_date("recorded_at").alias("day"), "workout_type").agg(*sums("calories", "duration_hours"))
     return agg.select(
         "day",
         "workout_type",
@@ -152,7 +153,7 @@ def hourly_ingest_volume(spark: SparkSession, stream: DataFrame, root: str) -> D
     partials = os.path.join(root, "hourly_partials")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hour = F.date_trunc("hour", "ingested_at").alias("window_start")
+        hour = utc_hour("ingested_at").alias("window_start")
         part = batch.groupBy(hour, "source_file", "row_id").agg(F.count(F.lit(1)).alias("rows"))
         part.write.mode("overwrite").parquet(os.path.join(partials, f"batch_id={batch_id}"))
 

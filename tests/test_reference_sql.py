@@ -71,4 +71,4 @@ def test_duplicate_offering_refuses_load(spark, data_root):
     from kettlebell.plans.validation import LoadRefused
 
     with pytest.raises(LoadRefused):
-        jobs.built_warehouse(spark, os.path.join(data_root, "odd"))
+        jobs.load_warehouse_fact(spark, os.path.join(data_root, "odd"))
