@@ -82,7 +82,9 @@ def load_from_frontier(frontier_rows: DataFrame, cats: Catalogues) -> Warehouse:
     from kettlebell.operators.materialize import materialize
 
     clean = materialize(cleaning.clean_sessions(frontier_rows))
-    return load.assemble_warehouse(clean, cats)
+    wh = load.assemble_warehouse(clean, cats)
+    wh.fact_session = materialize(wh.fact_session)  # validation reads it once per rule
+    return wh
 
 
 def incremental_load(spark: SparkSession, root: str, batch: DataFrame, cats: Catalogues) -> Warehouse:
