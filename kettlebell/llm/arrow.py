@@ -42,8 +42,12 @@ def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[dict[str, np.n
         yield held
 
 
-def in_pieces(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``rows``, to bound what a step holds at once."""
+def in_pieces(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, to bound what a step holds at once.
+
+    Spark sends up to 10,000 texts in a batch; as Python objects these take far more room
+    than as Arrow columns.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from kettlebell.llm.arrow import in_pieces
 from kettlebell.operators.materialize import materialize
 
 CACHE_ENTRIES = 400_000
@@ -141,7 +142,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_i
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, packer, number = word_tokenizer(tokenizer_file), Packer(size, open_windows), 0
         part = None
-        for batch in batches:
+        for batch in in_pieces(batches):
             for k, (doc, text, part) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
                 ids = (own.encode(text) if text else b"") + end
                 packer.add((doc, len(ids) // 4), ids)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kettlebell.llm.arrow import raw_texts
+from kettlebell.llm.arrow import in_pieces, raw_texts
 from kettlebell.llm.stored import stored
 
 ANCHOR = 32
@@ -204,7 +204,7 @@ def repeated_ranges(docs: DataFrame, length: int = 200, task_segments: int = 200
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((doc, text) for b in batches for doc, text in zip(b.column(0).to_pylist(), raw_texts(b.column(1))))
+        rows = ((doc, text) for b in in_pieces(batches) for doc, text in zip(b.column(0).to_pylist(), raw_texts(b.column(1))))
         for pieces in _buffers(rows, length):
             yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in _segments(pieces, length)], ["anchor", "whole", "id", "low", "high"])
 
@@ -227,12 +227,11 @@ def repeated_ranges(docs: DataFrame, length: int = 200, task_segments: int = 200
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("low", pa.int64()), ("copies", pa.int64()), ("crowded", pa.bool_()), ("data", pa.binary())])
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part, out = batch.slice(start, 500), []
-                for doc, text, own in zip(part.column(0).to_pylist(), raw_texts(part.column(1)), part.column(2).to_pylist()):
-                    out += [(s["anchor"], doc, s["low"], s["copies"], s["crowded"], text[s["low"] : s["high"] + length]) for s in own]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
+        for batch in in_pieces(batches):
+            out = []
+            for doc, text, own in zip(batch.column(0).to_pylist(), raw_texts(batch.column(1)), batch.column(2).to_pylist()):
+                out += [(s["anchor"], doc, s["low"], s["copies"], s["crowded"], text[s["low"] : s["high"] + length]) for s in own]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
 
     parts = stored(texts.mapInArrow(cut_out, "anchor long, id long, low long, copies long, crowded boolean, data binary"))
 
@@ -293,7 +292,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-        for batch in batches:
+        for batch in in_pieces(batches):
             kept, removed = [], []
             lows, highs = batch.column(len(names)).to_pylist(), batch.column(len(names) + 1).to_pylist()
             for text, low, high in zip(raw_texts(batch.column(names.index(text_col))), lows, highs):

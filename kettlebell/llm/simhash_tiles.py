@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kettlebell.llm.arrow import raw_texts
+from kettlebell.llm.arrow import in_pieces, raw_texts
 from kettlebell.llm.components import connected_components, stars
 from kettlebell.operators.materialize import materialize
 
@@ -50,7 +50,7 @@ def with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words
     """``(id, fp)``: each document's fingerprint as a signed 64-bit integer."""
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             found = np.array([fingerprint(t, shingle_words) for t in raw_texts(batch.column(1))], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["id", "fp"])
 

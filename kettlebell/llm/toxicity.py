@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kettlebell.llm.arrow import in_pieces
 from kettlebell.llm.stored import stored
 
 CACHE_ENTRIES = 200_000
@@ -201,7 +202,7 @@ def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
                 s.clear()
             return pa.RecordBatch.from_arrays(columns, ["start", "toxic", "clean"])
 
-        for batch in batches:
+        for batch in in_pieces(batches):
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
                 words = {w + END for w in _WORD.findall((text or "").lower())}
                 seen[toxic].update({w[:n] for w in words for n in range(4, min(len(w), 14) + 1)})
@@ -215,7 +216,7 @@ def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(terms)
-        for batch in batches:
+        for batch in in_pieces(batches):
             found = [[v for h in lexicon.hits(t or "") for v in h] for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array([list(map(int, f)) for f in found], pa.list_(pa.int32())), batch.column(1)], ["hits", "toxic"])
 
@@ -252,7 +253,7 @@ def score(docs: DataFrame, terms: list[Term], weights: np.ndarray, text_col: str
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(terms)
-        for batch in batches:
+        for batch in in_pieces(batches):
             texts = batch.column(names.index(text_col)).to_pylist()
             x = np.array([_features(lexicon.hits(t)) if t else [1.0, 0.0, 0.0, 0.0] for t in texts]).reshape(-1, 4)
             found = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
