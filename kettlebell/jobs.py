@@ -304,6 +304,17 @@ def gym_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return _reports().gym_monthly_kpis(warehouse(spark, folder))
 
 
+def member_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Members of a gym count whatever it offers, so the offerings are not read."""
+    from kettlebell.functions.dates import cyclic_date
+
+    b = built_warehouse(spark, folder)
+    typed = load.lookup_workout_type(b.clean, b.catalogues.training_type)
+    banded = load.classify_bmi(typed, b.catalogues.bmi_band.select("bmi_category_id", "bmi_min", "bmi_max"))
+    sessions = load.attach_members(banded, b.members).withColumn("date", cyclic_date("row_id"))
+    return _reports().member_retention_by_month(sessions, b.catalogues.gym)
+
+
 def gender_age_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return _reports().gender_age_kpis(warehouse(spark, folder))
 
@@ -464,6 +475,25 @@ def write_clustered_fact(spark: SparkSession, folder: str) -> DataFrame:
     return read_clustered_fact(spark, target)
 
 
+def wide_session_table(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans.wide import read_wide_sessions, wide_sessions, write_wide_sessions
+
+    wide, path = wide_sessions(warehouse(spark, folder)), shared_location(spark, "wide_sessions")
+    write_wide_sessions(wide, path)
+    return read_wide_sessions(spark, path, wide.schema)
+
+
+def session_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The export and the two deliveries after it, taken into the history one by one."""
+    from kettlebell.plans.history import extend_history, version_history
+    from kettlebell.sources import export
+
+    path = shared_location(spark, "session_history")
+    for delivery in ("workout_log", "next_log_1", "next_log_2"):
+        extend_history(export.read_session_export(spark, table_path(folder, delivery)), path)
+    return version_history(spark, path)
+
+
 def incremental_session_load(spark: SparkSession, folder: str) -> DataFrame:
     """Existing load from rows ingested up to the cut, then the later rows as a new batch
     (merged twice, to show a replay changes nothing)."""

@@ -72,6 +72,29 @@ def gym_monthly_kpis(wh: Warehouse) -> DataFrame:
     )
 
 
+def member_retention_by_month(sessions: DataFrame, gym: DataFrame) -> DataFrame:
+    """Per gym and month, how many active members are active again in the next month.
+
+    ``sessions`` has ``gym_id``, ``member_id`` and ``date``, all in the year of the calendar.
+    What follows December is not known, so its retention is NULL.
+    """
+    # At most twelve months a member, gathered before the shuffle, however many sessions.
+    months = sessions.groupBy("gym_id", "member_id").agg(F.collect_set(F.struct(F.year("date").alias("year"), F.month("date").alias("month"))).alias("active"))
+    each = months.select("gym_id", F.explode("active").alias("m"), "active")
+    again = F.exists("active", lambda a: (a.year == F.col("m.year")) & (a.month == F.col("m.month") + 1))
+    counts = each.groupBy("gym_id", "m").agg(F.count(F.lit(1)).alias("active_members"), F.count_if(again).alias("_again"))
+    known = F.when(F.col("m.month") < 12, F.col("_again"))
+    return counts.join(bounded_broadcast(gym.select("gym_id", "gym_name")), "gym_id").select(
+        "gym_id",
+        "gym_name",
+        F.col("m.year").cast("long").alias("year"),
+        F.col("m.month").cast("long").alias("month"),
+        "active_members",
+        known.alias("retained_members"),
+        ratio_round(known * F.lit(100), F.col("active_members"), 2).alias("retention_pct"),
+    )
+
+
 def gender_age_kpis(wh: Warehouse, band_years: int = 10) -> DataFrame:
     """Members, sessions, calories and session-weighted BMI per (gender, age band)."""
     per_member = member_rollup(wh, [], "calories")
