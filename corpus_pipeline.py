@@ -21,10 +21,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    groups = simhash_tiles.simhash_groups(docs)
-    first = groups.where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One row, that with the smallest id, of each group of near-duplicates.
+
+    Rows are told apart by a key of their own, so copies with equal ids leave one row, and
+    different texts under one id both stay.
+    """
+    # Stored, so that a row has the same key each time it is read.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash_tiles.simhash_groups(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
