@@ -24,12 +24,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """One row, that with the smallest id, of each group of near-duplicates.
 
     Rows are told apart by a key of their own, so copies with equal ids leave one row, and
-    different texts under one id both stay.
+    different texts under one id both stay.  A row without an id is compared like any other
+    and stays if no row of its group has one.
     """
     # Stored, so that a row has the same key each time it is read.
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
     groups = simhash_tiles.simhash_groups(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
-    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")).alias("first")).select("first._row")
     return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 

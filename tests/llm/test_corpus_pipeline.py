@@ -26,3 +26,8 @@ def test_a_repeated_row_stays_once_with_its_text(spark):
 def test_different_texts_under_one_id_are_judged_apart(spark):
     a, b = texts(2)
     assert kept(drop_near_copies, spark, [(7, a), (7, b), (3, a)]) == [(3, a), (7, b)]
+
+
+def test_rows_without_an_id_stay_unless_a_named_row_has_their_text(spark):
+    a, b, c = texts(3)
+    assert kept(drop_near_copies, spark, [(None, a), (None, b), (None, b), (None, c), (9, c)]) == sorted([(9, c), (None, a), (None, b)], key=str)
