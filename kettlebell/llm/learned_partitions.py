@@ -7,7 +7,8 @@ classifier then learns to tell a vector's part from the vector alone.
 
 The classifier deals every row to its most probable part and routes each query to its
 several most probable ones, where all rows are ranked by their exact cosine.  The number of
-parts to visit is the smallest that reaches the wanted recall on held-out sample rows.
+parts to visit is the smallest that reaches the wanted recall on held-out sample rows.  A
+query whose parts hold too few rows visits further ones until it can be answered in full.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kettlebell.llm.arrow import runs
@@ -112,7 +113,8 @@ def train_router(x: np.ndarray, parts: int, neighbours: int, recall: float) -> R
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", parts: int = 16, recall: float = 0.97) -> DataFrame:
-    """``(query_id, rank, id_col, score)``: the ``k`` nearest found for each query row.
+    """``(query_id, rank, id_col, score)``: the ``k`` nearest found for each query row, fewer
+    only if the table has fewer candidates.
 
     ``is_query`` is a condition on ``id``.  Candidates are all other rows; nearness is the
     cosine in double precision, ties go to the smaller id.  See ``usable`` for rows that take
@@ -129,12 +131,22 @@ def nearest(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec_id", ve
         for batch in batches:
             if batch.num_rows:
                 x = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
-                visits = router.order(unit(x))[:, : router.probes].astype(np.int32)
+                visits = router.order(unit(x)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(visits.tolist(), pa.list_(pa.int32()))], ["id", "v", "parts"])
 
     placed = stored(rows.mapInArrow(route, "id long, v array<double>, parts array<int>"))
     base = placed.select("id", "v", F.col("parts")[0].alias("part"))
-    asked = placed.where(is_query).select("id", "v", F.explode("parts").alias("part"))
+    sizes = {r.part: r["count"] for r in base.groupBy("part").count().collect()}
+    held = F.array(*[F.lit(sizes.get(p, 0)).cast("long") for p in range(router.weights.shape[1])])
+    # A query's own id is no candidate, however many rows have it.
+    repeated = stored(placed.where(is_query).groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    wanted = F.coalesce("n", F.lit(1)) + k
+
+    def visited(part: Column, i: Column) -> Column:
+        before = F.aggregate(F.slice("parts", F.lit(1), i), F.lit(0).cast("long"), lambda n, p: n + F.get(held, p))
+        return (i < router.probes) | (before < wanted)
+
+    asked = placed.where(is_query).join(repeated, "id", "left").select("id", "v", F.explode(F.filter("parts", visited)).alias("part"))
 
     def blocks(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_ROWS)).cast("int").alias(name))

@@ -44,6 +44,12 @@ def test_search_finds_the_nearest(spark):
     assert {r.query_id for r in got} == set(range(0, len(found), 20))
 
 
+def test_queries_visit_parts_until_these_hold_enough_rows(spark):
+    found = vectors(30)
+    got = nearest(frame(spark, found), "id % 20 = 0", k=150, recall=0.0).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in got} == dict.fromkeys(range(0, len(found), 20), 150)
+
+
 def test_links_equal_brute_force(spark):
     found = vectors(60)
     linked = cosines(found) >= 0.95
