@@ -1,4 +1,4 @@
-"""Byte-level BPE as a tree reduction, and its inverse.
+"""Byte-level BPE encoding as a tree reduction, and decoding by table lookup.
 
 Encoding is a monoid: a stretch of bytes maps to its token sequence, and two neighbours are
 joined by encoding a small window around their border anew.  A token sequence is the
@@ -7,7 +7,9 @@ the window grows until the tokens at both of its edges agree with those outside;
 that nothing can change.  Long stretches are halved down to short ones and joined upwards.
 
 Stretches that the split pattern separates never merge, so there the join is plain
-concatenation.  Both directions keep what they found for each stretch in a bounded cache.
+concatenation.  Encoding keeps what it found for each short stretch in a bounded cache.
+
+Decoding needs no tree: each id stands for fixed bytes, whatever its neighbours are.
 """
 
 from __future__ import annotations
@@ -81,7 +83,7 @@ class TreeCodec:
         return b"".join([known(s) or self._stretch(s) for s in _STRETCH.findall(text)])
 
     def decode(self, ids: list[int]) -> bytes:
-        """The bytes behind ``ids``: halves are decoded and concatenated up the tree."""
+        """The bytes behind ``ids``, looked up one by one and joined."""
         return b"".join(map(self.values.__getitem__, ids))
 
 
