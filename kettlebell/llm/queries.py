@@ -10,12 +10,14 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kettlebell.llm import bpe_tree, chat_events, kd_shards, learned_partitions, ngram_model, packing, pstable_links, repeated_passages, simhash_tiles, toxicity
+from kettlebell.llm import bpe_tree, chat_events, conversation_repair, kd_shards, learned_partitions, ngram_model, packing, pstable_links, repeated_passages, scaled_sketch, simhash_tiles, toxicity
+from kettlebell.llm.stored import stored
 
 #: Split pattern of the byte-level vocabularies.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -133,3 +135,42 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = ngram_model.fit(docs.where(~held_out("doc_id", 5, 1)))
     scores = ngram_model.score(docs, model)
     return scores.select("doc_id", held_out("doc_id", 5, 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repair_digests(conversations: DataFrame) -> DataFrame:
+    """Faults and repair plan of each conversation, and a digest of the repaired transcript."""
+    plans = stored(conversation_repair.plan_repairs(conversations))
+    turns = conversation_repair.repaired_turns(conversations, plans).select("conv_id", "role", "text")
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for conv_id, said in groupby(rows, key=lambda row: row[0]):
+            state, between = hashlib.sha256(), ""
+            for _, role, text in said:
+                state.update(f"{between}{role}:{text}".encode())
+                between = "\n"
+            yield pa.RecordBatch.from_arrays([pa.array([conv_id], pa.int64()), pa.array([state.hexdigest()])], ["digested", "repaired_sha256"])
+
+    digests = turns.mapInArrow(digest, "digested long, repaired_sha256 string")
+    nothing = hashlib.sha256().hexdigest()
+    return plans.join(digests, F.col("conv_id").eqNullSafe(F.col("digested")), "left").drop("digested").fillna(nothing, "repaired_sha256")
+
+
+def fingerprint(text: Column) -> Column:
+    """The sketch that documents are compared by."""
+    return scaled_sketch.sketch(text)
+
+
+def compared_fingerprints(versions: DataFrame) -> DataFrame:
+    """Fingerprints of ``text`` and ``edited``, and how alike the first is to the second and to
+    ``next_sketch``, another document's."""
+    made = versions.withColumns({"sketch": fingerprint(F.col("text")), "edited_sketch": fingerprint(F.col("edited"))})
+    return made.select(
+        "doc_id",
+        F.char_length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        scaled_sketch.as_text(F.col("sketch")).alias("fingerprint"),
+        scaled_sketch.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        scaled_sketch.likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        scaled_sketch.likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+    )
