@@ -6,6 +6,10 @@ folder.  Each part is built when first asked for -- clean sessions and the fact
 checkpointed to the shared checkpoint folder, members by the numbering step -- and later
 reports in the same session reuse it, as reports would read a stored warehouse.
 
+Jobs that store results take the folder for them as ``location``.  Called again with the same
+one, they replace, extend or resume what lies there.  Without it, results go to a folder in
+the cluster's shared one that later sessions find again while the delivery stays the same.
+
 Reports refuse a delivery whose catalogues break a rule.  Checks count what is wrong with it
 instead, and jobs on the sessions alone do not look at the catalogues.
 """
@@ -13,26 +17,31 @@ instead, and jobs on the sessions alone do not look at the catalogues.
 from __future__ import annotations
 
 import os
-from functools import cached_property
+from functools import cached_property, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kettlebell.operators.materialize import materialize
 from kettlebell.plans import cleaning, kpis, load, validation
 from kettlebell.schema import Catalogues, Warehouse
-from kettlebell.sources.export import CATALOGUES, read_catalogues, read_export_folder, table_path
-from kettlebell.sources.warehouse_io import publish_warehouse, read_current_warehouse, shared_location
+from kettlebell.sources.export import CATALOGUES, read_catalogues, read_export_folder, read_session_export as read_export, table_path
+from kettlebell.sources.warehouse_io import lasting_location, publish_warehouse, read_current_warehouse, shared_location
+
+#: An export and the two deliveries that follow it.
+DELIVERIES = ("workout_log", "next_log_1", "next_log_2")
 
 
 class Built:
-    """The parts of one delivery's build."""
+    """The parts of one build, from one or more deliveries taken as one export."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, deliveries: tuple[str, ...] = DELIVERIES[:1]):
+        self._spark, self._folder, self._deliveries = spark, folder, deliveries
 
     @cached_property
     def export(self) -> DataFrame:
-        return read_export_folder(self._spark, self._folder)
+        return reduce(DataFrame.unionByName, (read_export(self._spark, table_path(self._folder, d)) for d in self._deliveries))
 
     @cached_property
     def catalogues(self) -> Catalogues:
@@ -60,25 +69,26 @@ class Built:
         return self.warehouse
 
 
-_BUILDS: dict[tuple[str, str], tuple[list, Built]] = {}
+_BUILDS: dict[tuple, tuple[str, Built]] = {}
 
 
 def inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, Catalogues]:
     return read_export_folder(spark, folder), read_catalogues(spark, folder)
 
 
-def delivered_files(spark: SparkSession, folder: str) -> list:
-    """Path, size and time of each file that a build reads; lists them without reading."""
-    paths = [table_path(folder, name) for name in ("workout_log", *CATALOGUES)]
-    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
-    return sorted(tuple(f) for f in files.collect())
+def delivered_files(spark: SparkSession, folder: str, deliveries: tuple[str, ...] = DELIVERIES[:1]) -> str:
+    """A digest of the path, size and time of each file that a build reads; none is opened."""
+    paths = [table_path(folder, name) for name in (*deliveries, *CATALOGUES)]
+    files = spark.read.format("binaryFile").load(paths).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    n, mixed = files.agg(F.count(F.lit(1)), F.bit_xor("file")).first()
+    return f"{n}-{mixed % 2**64:016x}"
 
 
-def built_warehouse(spark: SparkSession, folder: str) -> Built:
+def built_warehouse(spark: SparkSession, folder: str, deliveries: tuple[str, ...] = DELIVERIES[:1]) -> Built:
     """The warehouse built from ``folder``; built anew when a file of the delivery changes."""
-    key, files = (spark.sparkContext.applicationId, folder), delivered_files(spark, folder)
+    key, files = (spark.sparkContext.applicationId, folder, deliveries), delivered_files(spark, folder, deliveries)
     if key not in _BUILDS or _BUILDS[key][0] != files:
-        _BUILDS[key] = files, Built(spark, folder)
+        _BUILDS[key] = files, Built(spark, folder, deliveries)
     return _BUILDS[key][1]
 
 
@@ -86,6 +96,10 @@ def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return built_warehouse(spark, folder).accepted
 
 
+def _place(spark: SparkSession, name: str, folder: str, location: str | None, deliveries: tuple[str, ...] = DELIVERIES[:1]) -> str:
+    return location or lasting_location(spark, name, delivered_files(spark, folder, deliveries))
+
+
 # ---- cleaning ------------------------------------------------------------------------
 
 
@@ -159,21 +173,75 @@ def build_fact_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return load.build_fact(b.clean, b.members, b.catalogues)
 
 
-def load_warehouse_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Full refresh into storage; returns the stored fact.
+def _store_build(b: Built, location: str, delivery: str) -> None:
+    """Validate all eight tables, then store them with their rejects and publish them together."""
+    validation.enforce(validation.catalogue_checks(b.catalogues))
+    validation.enforce(validation.validate_warehouse(b.warehouse))
+    rejected = materialize(cleaning.quarantined_sessions(b.export))
+    beside = {
+        "quarantine": rejected,
+        "rejected_rule_counts": cleaning.rejected_rule_counts(rejected),
+        "dropped_sessions": load.dropped_sessions(b.clean, b.catalogues.training_type),
+    }
+    publish_warehouse(b.warehouse, location, validate=False, delivery=delivery, beside=beside)
+
+
+def load_warehouse_fact(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Full refresh of the warehouse at ``location``; returns the stored fact.
 
     All eight tables are validated before anything is written.  Rejected records, their count
-    per rule and sessions of unknown type are written beside the warehouse.
+    per rule and sessions of unknown type are stored with them.  The build before stays in
+    force until the new one is complete.
     """
-    b, root = built_warehouse(spark, folder), shared_location(spark, "warehouse")
-    validation.enforce(validation.catalogue_checks(b.catalogues))
-    validation.enforce(validation.validate_warehouse(b.warehouse))
-    rejected = os.path.join(root, "quarantine")
-    cleaning.quarantined_sessions(b.export).write.parquet(rejected)
-    cleaning.rejected_rule_counts(spark.read.parquet(rejected)).write.parquet(os.path.join(root, "rejected_rule_counts"))
-    load.dropped_sessions(b.clean, b.catalogues.training_type).write.parquet(os.path.join(root, "dropped_sessions"))
-    publish_warehouse(b.warehouse, root, validate=False)
-    return read_current_warehouse(spark, root).fact_session
+    location = _place(spark, "warehouse", folder, location)
+    _store_build(built_warehouse(spark, folder), location, DELIVERIES[0])
+    return read_current_warehouse(spark, location).fact_session
+
+
+def stored_warehouse(spark: SparkSession, folder: str, location: str | None = None) -> Warehouse:
+    """The warehouse stored at ``location``; loaded first if there is none."""
+    from kettlebell.sources.current import current_version
+
+    location = _place(spark, "warehouse", folder, location)
+    if current_version(spark, location) is None:
+        load_warehouse_fact(spark, folder, location)
+    return read_current_warehouse(spark, location)
+
+
+def publish_reports(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Run the twelve analyses over the stored warehouse and replace their tables together."""
+    from kettlebell.plans.published import published_reports
+    from kettlebell.sources import warehouse_io
+
+    location = _place(spark, "warehouse", folder, location)
+    wh = stored_warehouse(spark, folder, location)
+    path = warehouse_io.publish_reports(spark, {name: report(wh) for name, report in kpis.ANALYSES.items()}, os.path.join(location, "reports"))
+    return published_reports(spark, path)
+
+
+def warehouse_build_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Take in the export and the two deliveries after it, each as a new build, and list all builds."""
+    from kettlebell.plans.published import build_totals
+    from kettlebell.sources.warehouse_io import build_history
+
+    location = _place(spark, "builds", folder, location, DELIVERIES)
+    for n, delivery in enumerate(DELIVERIES, start=1):
+        if delivery not in {b.delivery for b in build_history(spark, location)}:
+            _store_build(built_warehouse(spark, folder, DELIVERIES[:n]), location, delivery)
+    return build_totals(spark, location)
+
+
+def compare_warehouse_builds(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """What the two later deliveries change in each table, before their build replaces anything.
+
+    The changed rows are stored at ``location``, a table for each of the eight.
+    """
+    from kettlebell.plans import differences
+    from kettlebell.sources.warehouse_io import publish_reports as publish
+
+    old, new = built_warehouse(spark, folder).accepted, built_warehouse(spark, folder, DELIVERIES).accepted
+    path = publish(spark, {table: differences.changed_rows(old, new, table) for table, _ in old.items()}, _place(spark, "build_changes", folder, location, DELIVERIES))
+    return differences.summary(old, new, {table: spark.read.parquet(os.path.join(path, table)) for table, _ in old.items()})
 
 
 # ---- views and analyses --------------------------------------------------------------
@@ -223,8 +291,13 @@ def sessions_above_type_mean(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.sessions_above_type_mean(warehouse(spark, folder))
 
 
-def member_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return kpis.member_lookup(warehouse(spark, folder), 1)
+def member_lookup(spark: SparkSession, folder: str, location: str | None = None, member_id: int = 1) -> DataFrame:
+    """Reads the fact laid out by member, so that a lookup opens the few parts that hold the member."""
+    from kettlebell.sources.warehouse_io import read_clustered_fact, read_clustered_members
+
+    path = _clustered(spark, folder, location, anew=False)
+    dims = load.catalogue_dimensions(spark, read_catalogues(spark, folder))
+    return kpis.member_lookup(Warehouse(fact_session=read_clustered_fact(spark, path), dim_member=read_clustered_members(spark, path), **dims), member_id)
 
 
 def gym_offerings(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,6 +466,18 @@ def source_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     return feed.source_file_quality(export, cats.training_type)
 
 
+def standardise_session_text(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """What each delivered gender and workout type spells; the export with standard names in
+    place is stored at ``location``."""
+    from kettlebell.plans import spellings
+
+    export = read_export_folder(spark, folder)
+    names = {"gender": spark.createDataFrame([(g,) for g in spellings.GENDERS], "name string"), "workout_type": read_catalogues(spark, folder).training_type.select("training_type")}
+    found = {column: materialize(spellings.spellings(export, column, known)) for column, known in names.items()}
+    spellings.standardised(export, found).write.mode("overwrite").parquet(os.path.join(_place(spark, "standard_text", folder, location), "workout_log.parquet"))
+    return reduce(DataFrame.unionByName, (df.select(F.lit(column).alias("column_name"), "raw_value", "standard_value", "rows") for column, df in found.items()))
+
+
 # ---- approximate reports ---------------------------------------------------------------
 
 
@@ -441,16 +526,14 @@ def register_warehouse_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_warehouse_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write over an older build (the first ingest-time slice), then read back the new one."""
-    from pyspark.sql import functions as F
-
-    from kettlebell.plans.incremental import load_from_frontier, split_by_ingest
+    from kettlebell.plans.incremental import load_from_export, split_by_ingest
     from kettlebell.schema import WAREHOUSE_SCHEMAS
     from kettlebell.sources.warehouse_io import read_warehouse, shared_location, write_warehouse
 
     b = built_warehouse(spark, folder)
     target = shared_location(spark, "warehouse")
     older, _ = split_by_ingest(b.export, DEFAULT_CUT)
-    write_warehouse(load_from_frontier(older, b.catalogues), target)
+    write_warehouse(load_from_export(older, b.catalogues), target)
     write_warehouse(b.warehouse, target)
     back = read_warehouse(spark, target)
     parts = [
@@ -465,55 +548,69 @@ def stored_warehouse_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def write_clustered_fact(spark: SparkSession, folder: str) -> DataFrame:
-    from kettlebell.sources.warehouse_io import read_clustered_fact, shared_location
+def _clustered(spark: SparkSession, folder: str, location: str | None, anew: bool) -> str:
+    """Where the fact laid out for lookups lies; written first if it isn't stored or ``anew``."""
+    from kettlebell.sources.current import current_version, switch_version
     from kettlebell.sources.warehouse_io import write_clustered_fact as write
 
-    wh = warehouse(spark, folder)
-    target = shared_location(spark, "clustered")
-    write(wh.fact_session, wh.dim_member, target)
-    return read_clustered_fact(spark, target)
+    location = _place(spark, "clustered", folder, location)
+    if anew or current_version(spark, location) is None:
+        wh, path = warehouse(spark, folder), os.path.join(location, f"v-{uuid4().hex}")
+        write(wh.fact_session, wh.dim_member, path)
+        switch_version(spark, location, path)
+    return current_version(spark, location)
+
+
+def write_clustered_fact(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    from kettlebell.sources.warehouse_io import read_clustered_fact
+
+    return read_clustered_fact(spark, _clustered(spark, folder, location, anew=True))
 
 
-def wide_session_table(spark: SparkSession, folder: str) -> DataFrame:
+def wide_session_table(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     from kettlebell.plans.wide import read_wide_sessions, wide_sessions, write_wide_sessions
+    from kettlebell.sources.current import switch_version
 
-    wide, path = wide_sessions(warehouse(spark, folder)), shared_location(spark, "wide_sessions")
+    wide, location = wide_sessions(warehouse(spark, folder)), _place(spark, "wide_sessions", folder, location)
+    path = os.path.join(location, f"v-{uuid4().hex}")
     write_wide_sessions(wide, path)
+    switch_version(spark, location, path)
     return read_wide_sessions(spark, path, wide.schema)
 
 
-def session_version_history(spark: SparkSession, folder: str) -> DataFrame:
+def session_version_history(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The export and the two deliveries after it, taken into the history one by one."""
     from kettlebell.plans.history import extend_history, version_history
-    from kettlebell.sources import export
-
-    path = shared_location(spark, "session_history")
-    for delivery in ("workout_log", "next_log_1", "next_log_2"):
-        extend_history(export.read_session_export(spark, table_path(folder, delivery)), path)
+    from kettlebell.sources.current import switch_version, switches
+
+    location = _place(spark, "session_history", folder, location, DELIVERIES)
+    path, known = os.path.join(location, "versions"), switches(spark, location)
+    taken = {r.delivery for r in known.select("delivery").collect()} if known else set()
+    for delivery in DELIVERIES:
+        if delivery not in taken:
+            extend_history(read_export(spark, table_path(folder, delivery)), path)
+            switch_version(spark, location, path, delivery=delivery)
     return version_history(spark, path)
 
 
-def incremental_session_load(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_session_load(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Existing load from rows ingested up to the cut, then the later rows as a new batch
     (merged twice, to show a replay changes nothing)."""
     from kettlebell.plans.incremental import incremental_load, split_by_ingest
-    from kettlebell.sources.warehouse_io import shared_location
 
     export, cats = inputs(spark, folder)
-    root = shared_location(spark, "incremental")
+    root = _place(spark, "incremental", folder, location)
     first, later = split_by_ingest(export, DEFAULT_CUT)
     incremental_load(spark, root, first, cats)
     incremental_load(spark, root, later, cats)
     return incremental_load(spark, root, later, cats).fact_session
 
 
-def upsert_session_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_session_corrections(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     from kettlebell.plans.incremental import current_state, merge_ledger, split_by_ingest
-    from kettlebell.sources.warehouse_io import shared_location
 
     export = read_export_folder(spark, folder)
-    root = shared_location(spark, "current_sessions")
+    root = _place(spark, "current_sessions", folder, location)
     first, later = split_by_ingest(export, DEFAULT_CUT)
     merge_ledger(spark, root, first)
     merge_ledger(spark, root, later)
@@ -538,21 +635,19 @@ def _typed_clean(spark: SparkSession, folder: str) -> DataFrame:
     return load.lookup_workout_type(b.clean, b.catalogues.training_type)
 
 
-def calorie_model(spark: SparkSession, folder: str) -> DataFrame:
+def calorie_model(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     from kettlebell.plans.models import fit_calorie_model
-    from kettlebell.sources.warehouse_io import shared_location
 
-    path = shared_location(spark, "calorie_model")
+    path = _place(spark, "calorie_model", folder, location)
     fitted = fit_calorie_model(_typed_clean(spark, folder), f"{path}/model")
     _report_metrics(spark, path, {k: float(v) for k, v in fitted.metrics.items() if v is not None})
     return fitted.scored
 
 
-def experience_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def experience_classifier(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     from kettlebell.plans.models import fit_experience_classifier
-    from kettlebell.sources.warehouse_io import shared_location
 
-    path = shared_location(spark, "experience_model")
+    path = _place(spark, "experience_model", folder, location)
     fitted = fit_experience_classifier(_typed_clean(spark, folder), f"{path}/model")
     metrics = {"accuracy": float(fitted.metrics["accuracy"] or 0.0)}
     metrics.update({f"actual_{a}_predicted_{p}": float(n) for (a, p), n in fitted.metrics["confusion"].items()})
@@ -579,56 +674,63 @@ def member_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- streaming -------------------------------------------------------------------------
 
-EXPORT_GLOB = "workout_log*.parquet"
-
 
-def _stream_root(spark: SparkSession, name: str) -> str:
-    from kettlebell.sources.warehouse_io import shared_location
+def _export_stream(spark: SparkSession, folder: str, delivery: str = DELIVERIES[0]) -> DataFrame:
+    from kettlebell.streaming import feed
 
-    return shared_location(spark, name)
+    return feed.export_stream(spark, table_path(folder, delivery))
 
 
-def stream_session_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_session_ingest(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     from kettlebell.streaming import feed
 
-    root = _stream_root(spark, "stream_ingest")
-    feed.ingest(spark, feed.export_stream(spark, folder, glob=EXPORT_GLOB), root)
+    root = _place(spark, "stream_ingest", folder, location)
+    feed.ingest(spark, _export_stream(spark, folder), root)
     return feed.current_table(spark, root)
 
 
-def stream_validate_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def _validated(spark: SparkSession, folder: str, location: str | None, deliveries: tuple[str, ...] = DELIVERIES[:1]) -> str:
+    """Bring the streamed clean table and its totals up to date; returns where they lie."""
+    from kettlebell.streaming import feed
+
+    root = _place(spark, "stream_sessions", folder, location, deliveries)
+    for delivery in deliveries:
+        feed.validate(spark, _export_stream(spark, folder, delivery), root, delivery)
+    return root
+
+
+def stream_validate_sessions(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    from kettlebell.streaming import feed
+
+    return feed.clean_table(spark, _validated(spark, folder, location))
+
+
+def stream_daily_type_activity(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     from kettlebell.streaming import feed
 
-    root = _stream_root(spark, "stream_validate")
-    feed.validate(spark, feed.export_stream(spark, folder, glob=EXPORT_GLOB), root)
-    return feed.clean_table(spark, root)
+    return feed.live_daily_type_activity(spark, _validated(spark, folder, location))
 
 
-def stream_daily_type_activity(spark: SparkSession, folder: str) -> DataFrame:
+def stream_profile_totals(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     from kettlebell.streaming import feed
 
-    root = _stream_root(spark, "stream_reports")
-    feed.validate_and_report(spark, feed.export_stream(spark, folder, glob=EXPORT_GLOB), root)
-    return spark.read.parquet(f"{root}/daily_type_activity")
+    return feed.live_profile_totals(spark, _validated(spark, folder, location))
 
 
-def stream_profile_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_gym_live_kpis(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The export and the two deliveries after it as one stream, with totals per gym."""
     from kettlebell.streaming import feed
 
-    root = _stream_root(spark, "stream_profiles")
-    feed.validate_and_report(spark, feed.export_stream(spark, folder, glob=EXPORT_GLOB), root)
-    return spark.read.parquet(f"{root}/profile_totals")
+    return feed.live_gym_kpis(spark, _validated(spark, folder, location, DELIVERIES), read_catalogues(spark, folder).gym)
 
 
-def stream_hourly_ingest_volume(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_ingest_volume(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     from kettlebell.streaming import feed
 
-    root = _stream_root(spark, "stream_hourly")
-    return feed.hourly_ingest_volume(spark, feed.export_stream(spark, folder, glob=EXPORT_GLOB), root)
+    return feed.hourly_ingest_volume(spark, _export_stream(spark, folder), _place(spark, "stream_hourly", folder, location))
 
 
-def stream_late_record_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_late_record_alerts(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     from kettlebell.streaming import feed
 
-    root = _stream_root(spark, "stream_alerts")
-    return feed.write_alerts(spark, feed.export_stream(spark, folder, glob=EXPORT_GLOB), root)
+    return feed.write_alerts(spark, _export_stream(spark, folder), _place(spark, "stream_alerts", folder, location))

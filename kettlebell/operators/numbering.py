@@ -129,3 +129,27 @@ def allocate_by_share(
         cond = r <= n * F.lit(int(cut))
         expr = F.when(cond, F.lit(g)) if expr is None else expr.when(cond, F.lit(g))
     return expr.otherwise(F.lit(len(cuts) + 1)).cast("long")
+
+
+def allocate_by_groups(
+    df: DataFrame, groups: Sequence[str], rest: Sequence[str], bucket_col: str, cuts: Sequence[int] = GYM_SHARE_CUTS, max_groups: int = 10_000
+) -> DataFrame:
+    """``allocate_by_share`` of distinct rows in the order of ``groups`` and ``rest``, without numbering them.
+
+    ``groups`` are the leading order columns; they take few values (more than ``max_groups``
+    is an error).  Their counts give the positions at which each group starts and ends.  A
+    group inside one bucket goes there whole; rows are ranked only in groups that a cut
+    crosses, of which there are no more than cuts.
+    """
+    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_size")).limit(max_groups + 1)
+    if sizes.count() > max_groups:
+        raise ValueError(f"more than {max_groups} groups of {list(groups)}")
+    before = Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    index = sizes.withColumns({"_before": F.coalesce(F.sum("_size").over(before), F.lit(0)), "_total": F.sum("_size").over(everything)})
+    index = index.withColumns({"_first": F.col("_before") + 1, "_last": F.col("_before") + F.col("_size")})
+    index = index.withColumn("_whole", F.when(allocate_by_share("_first", "_total", cuts) == allocate_by_share("_last", "_total", cuts), allocate_by_share("_first", "_total", cuts)))
+    at = df.join(F.broadcast(index.select(*(F.col(g).alias(f"_{g}") for g in groups), "_before", "_total", "_whole")), [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups])
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy(*groups).orderBy(*rest))
+    crossed = at.where("_whole is null").withColumn("_rank", rank).withColumn(bucket_col, allocate_by_share("_rank", "_total", cuts))
+    return at.withColumn(bucket_col, F.col("_whole")).where("_whole is not null").select(*df.columns, bucket_col).unionByName(crossed.select(*df.columns, bucket_col))

@@ -3,68 +3,82 @@
 Two stored states, both idempotent under replay (merging the same rows again is a no-op):
 
 * the **frontier** -- per ``row_id`` the greatest and the least distinct row among those
-  with the latest ``ingested_at``.  That is all the latest-version rule needs: cleaning the
-  frontier gives exactly what cleaning the whole history gives, so an incremental load
-  equals a full refresh.
+  with the latest ``ingested_at``, and the ``rule`` that keeps it out of the clean table.
+  That is all the latest-version rule needs: cleaning the frontier gives exactly what
+  cleaning the whole history gives, so an incremental load equals a full refresh.
 * the **ledger** -- every distinct row ever delivered, for the current-state table that
   also reports how many distinct versions each ``row_id`` had.
 
-Each merge writes a new folder and then switches a ``_current`` pointer, so a reader of
-the previous state is never disturbed and a failed merge leaves the old state in place.
+Both are kept in buckets by ``row_id`` (``sources.buckets``): a batch rewrites only the
+buckets that it touches.  A reader of the previous state is never disturbed, and a failed
+merge leaves the old state in place.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from kettlebell.functions.rules import EXPORT_RULES, first_failure
 from kettlebell.plans import cleaning, load, validation
 from kettlebell.schema import EXPORT, EXPORT_COLUMNS, Catalogues, Warehouse
-from kettlebell.sources.current import current_version, switch_version
+from kettlebell.sources.buckets import merge_buckets, read_buckets
+from kettlebell.sources.current import current_version, newest_switch, switch_version
 from kettlebell.sources.warehouse_io import publish_warehouse, read_current_warehouse
 
+FRONTIER = T.StructType([*EXPORT.fields, T.StructField("rule", T.StringType())])
+
 
 def frontier(rows: DataFrame) -> DataFrame:
-    """The latest-version frontier of ``rows``: one or two rows per row_id."""
+    """The latest-version frontier of ``rows``: one or two rows per row_id, each with the
+    first rule that it breaks, or null."""
     agg = rows.groupBy("row_id").agg(
         F.max(F.struct(F.col("ingested_at").alias("v"), F.struct(*EXPORT_COLUMNS).alias("r"))).alias("_hi"),
         F.min(F.struct((-F.unix_micros("ingested_at")).alias("v"), F.struct(*EXPORT_COLUMNS).alias("r"))).alias("_lo"),
     )
-    both = agg.select(F.explode(F.array(F.col("_hi.r"), F.col("_lo.r"))).alias("_r")).select("_r.*")
-    return both.distinct()
+    tied = F.col("_hi.r") != F.col("_lo.r")
+    versions = F.when(tied, F.array("_hi.r", "_lo.r")).otherwise(F.array("_hi.r"))
+    both = agg.select(F.explode(versions).alias("_r"), tied.alias("_tied")).select("_r.*", "_tied")
+    return both.withColumn("rule", F.when(F.col("_tied"), "ambiguous_repeat").otherwise(first_failure(EXPORT_RULES))).drop("_tied")
+
+
+def _merge_frontier(spark: SparkSession, root: str, before: str | None, batch: DataFrame, derived: dict[str, Callable] | None = None) -> str:
+    combine = lambda old, new: frontier(old.select(*EXPORT_COLUMNS).unionByName(new.select(*EXPORT_COLUMNS)))
+    return merge_buckets(spark, root, before, batch, "row_id", FRONTIER, combine, derived)
 
 
-def read_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current stored state under ``root``, or None if nothing is stored yet."""
-    path = current_version(spark, root)
-    return None if path is None else spark.read.schema(EXPORT).parquet(path)
+def merge_frontier(spark: SparkSession, root: str, batch: DataFrame, derived: dict[str, Callable] | None = None) -> DataFrame:
+    """Merge ``batch`` into the stored frontier; latest ingested_at wins per row_id.
 
+    Tables ``derived`` from the touched buckets are replaced in the same switch.
+    """
+    switch_version(spark, root, _merge_frontier(spark, root, current_version(spark, root), batch, derived))
+    return read_frontier(spark, root)
 
-def write_state(spark: SparkSession, root: str, state: DataFrame) -> str:
-    """Write ``state`` to a new folder under ``root`` and switch the pointer to it."""
-    path = os.path.join(root, f"v-{uuid.uuid4().hex}")
-    state.select(*EXPORT_COLUMNS).write.mode("overwrite").parquet(path)
-    switch_version(spark, root, path)
-    return path
 
+def read_frontier(spark: SparkSession, root: str) -> DataFrame:
+    """The current frontier under ``root``, with ``rule``; empty if nothing is stored yet."""
+    return read_buckets(spark, current_version(spark, root), "rows", FRONTIER)
 
-def merge_frontier(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the stored frontier; latest ingested_at wins per row_id."""
-    current = read_state(spark, root)
-    rows = batch.select(*EXPORT_COLUMNS) if current is None else current.unionByName(batch.select(*EXPORT_COLUMNS))
-    write_state(spark, root, frontier(rows))
-    return read_state(spark, root)
+
+def clean_rows(state: DataFrame) -> DataFrame:
+    """The clean sessions of a frontier, in the export's columns."""
+    return state.where(F.col("rule").isNull()).select(*EXPORT_COLUMNS)
 
 
 def merge_ledger(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` into the stored ledger of distinct delivered rows."""
-    current = read_state(spark, root)
-    rows = batch.select(*EXPORT_COLUMNS) if current is None else current.unionByName(batch.select(*EXPORT_COLUMNS))
-    write_state(spark, root, rows.distinct())
-    return read_state(spark, root)
+    combine = lambda old, new: old.unionByName(new.select(*EXPORT_COLUMNS)).distinct()
+    switch_version(spark, root, merge_buckets(spark, root, current_version(spark, root), batch, "row_id", EXPORT, combine))
+    return read_ledger(spark, root)
+
+
+def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return read_buckets(spark, current_version(spark, root), "rows", EXPORT)
 
 
 def current_state(ledger: DataFrame) -> DataFrame:
@@ -78,23 +92,31 @@ def split_by_ingest(export: DataFrame, cut: str) -> tuple[DataFrame, DataFrame]:
     return export.where(F.col("ingested_at") <= t), export.where(F.col("ingested_at") > t)
 
 
-def load_from_frontier(frontier_rows: DataFrame, cats: Catalogues) -> Warehouse:
+def load_from_export(export: DataFrame, cats: Catalogues) -> Warehouse:
+    return _load(cleaning.clean_sessions(export), cats)
+
+
+def _load(clean: DataFrame, cats: Catalogues) -> Warehouse:
     from kettlebell.operators.materialize import materialize
 
-    clean = materialize(cleaning.clean_sessions(frontier_rows))
-    wh = load.assemble_warehouse(clean, cats)
+    wh = load.assemble_warehouse(materialize(clean), cats)
     wh.fact_session = materialize(wh.fact_session)  # validation reads it once per rule
     return wh
 
 
-def incremental_load(spark: SparkSession, root: str, batch: DataFrame, cats: Catalogues) -> Warehouse:
-    """Merge ``batch`` into the stored clean-session frontier, rebuild members and fact,
-    validate, and publish a new build.  Returns the published warehouse."""
-    merged = merge_frontier(spark, os.path.join(root, "frontier"), batch)
-    wh = load_from_frontier(merged, cats)
+def incremental_load(spark: SparkSession, root: str, batch: DataFrame, cats: Catalogues, delivery: str | None = None) -> Warehouse:
+    """Merge ``batch`` into the stored sessions, rebuild members and fact, validate, and
+    publish a new build.  Returns the published warehouse.
+
+    The merged sessions become current together with the build made from them: a refused or
+    interrupted load leaves both as they were.
+    """
+    newest = newest_switch(spark, root)
+    merged = _merge_frontier(spark, os.path.join(root, "sessions"), newest.sessions if newest else None, batch)
+    wh = _load(clean_rows(read_buckets(spark, merged, "rows", FRONTIER)), cats)
     validation.enforce(validation.validate_warehouse(wh))
-    publish_warehouse(wh, os.path.join(root, "warehouse"), validate=False)
-    return read_current_warehouse(spark, os.path.join(root, "warehouse"))
+    publish_warehouse(wh, root, validate=False, delivery=delivery, sessions=merged)
+    return read_current_warehouse(spark, root)
 
 
 def member_gym_changes(before: DataFrame, after: DataFrame) -> DataFrame:

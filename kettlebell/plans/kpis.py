@@ -276,3 +276,20 @@ def invalid_sessions(wh: Warehouse) -> DataFrame:
 def gym_leaderboard(wh: Warehouse) -> DataFrame:
     """The offered-pair KPIs by type, calorie rank and gym name."""
     return gym_type_kpis(wh).orderBy("workout_type", "rnk_total_calories_in_type", "gym_name")
+
+
+#: The analyses that are published together.
+ANALYSES = {
+    "table_counts": table_counts,
+    "global_kpis": global_kpis,
+    "type_kpis": type_kpis,
+    "bmi_type_mix": bmi_type_mix,
+    "intensity_mix": intensity_mix,
+    "top_sessions_per_type": top_sessions_per_type,
+    "monthly_trend": monthly_trend,
+    "sessions_above_type_mean": sessions_above_type_mean,
+    "member_lookup": member_lookup,
+    "gym_offerings": gym_offerings,
+    "invalid_sessions": invalid_sessions,
+    "gym_leaderboard": gym_leaderboard,
+}

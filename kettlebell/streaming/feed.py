@@ -4,45 +4,51 @@ The export is read as a file stream in arrival order (oldest file first, a bound
 of files per micro-batch).  Restarts resume from the checkpoint; micro-batches that were
 running when a query stopped are replayed, so every sink is idempotent:
 
-* stateful results (current records, clean table, daily and per-profile totals) are
-  derived from a stored state that is **merged**, never appended to -- merging the same
-  batch again changes nothing (see ``plans.incremental``);
+* stateful results (current records, clean table, quarantine, live totals) are kept in a
+  stored state that is **merged**, never appended to -- merging the same batch again
+  changes nothing (see ``plans.incremental``);
 * per-batch partial results are written under their batch id, so a replay overwrites
   rather than duplicates;
 * the alert stream is stateless and uses the file sink, whose commit log is exactly-once.
 
 Corrections arrive as later versions of a row_id, so live totals must retract the old
-version; that is why totals are derived from the merged state instead of a streaming
-aggregation, which can only add.
+version; that is why totals are worked out from the merged state, for the buckets that a
+batch touches, instead of a streaming aggregation, which can only add.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kettlebell.functions.dates import utc_date, utc_hour
-from kettlebell.functions.rounding import ratio_round
-from kettlebell.plans import cleaning, incremental
-from kettlebell.plans.kpis import mean_of, sums
+from kettlebell.functions.rounding import ratio_round, units
+from kettlebell.operators.numbering import allocate_by_groups
+from kettlebell.plans import incremental
+from kettlebell.plans.kpis import mean_of, resum, sums
 from kettlebell.schema import EXPORT, PROFILE
+from kettlebell.sources.buckets import read_buckets
+from kettlebell.sources.current import current_version
 
 KNOWN_TYPES = ("Cardio", "HIIT", "Strength", "Yoga")
 HOUR_MICROS = 3_600_000_000
 
 
-def export_stream(spark: SparkSession, folder: str, files_per_batch: int = 1, glob: str | None = None) -> DataFrame:
-    """The export folder as a stream of typed rows, oldest file first."""
+def export_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """The export at ``path`` as a stream of typed rows, oldest file first.
+
+    ``path`` is a Parquet file or a folder of them.
+    """
     reader = (
         spark.readStream.schema(EXPORT)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
     )
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
+    # As a pattern that matches only itself, since a stream takes a plain path for a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_batches(stream: DataFrame, checkpoint: str, handler, name: str | None = None) -> None:
@@ -72,39 +78,69 @@ def ingest(spark: SparkSession, stream: DataFrame, root: str) -> None:
 
 def current_table(spark: SparkSession, root: str) -> DataFrame:
     """Current-state session table: latest version per row_id plus ``versions``."""
-    state = incremental.read_state(spark, os.path.join(root, "ledger"))
-    return incremental.current_state(state)
+    return incremental.current_state(incremental.read_ledger(spark, os.path.join(root, "ledger")))
 
 
-def validate(spark: SparkSession, stream: DataFrame, root: str) -> None:
-    """Merge each batch into the clean-session frontier and write its rejects to quarantine.
+def validate(spark: SparkSession, stream: DataFrame, root: str, feed: str = "export") -> None:
+    """Keep the clean table, quarantine and live totals under ``root`` current.
 
-    Quarantine rows of a batch are stored under the batch id (a replay overwrites them).
+    Each batch is merged into the stored sessions; what it replaces leaves the clean table or
+    quarantine, and totals are worked out anew for the touched buckets only.  Several feeds
+    can be merged into one state, in any order; each resumes where it stopped.
     """
-    frontier = os.path.join(root, "frontier")
-    quarantine = os.path.join(root, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_frontier(spark, frontier, batch)
-        rejects = cleaning.violating_rows(batch).select("row_id", "ingested_at", "rule")
-        rejects.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch_id={batch_id}"))
+        incremental.merge_frontier(spark, os.path.join(root, "frontier"), batch, {"daily": _daily_parts, "profiles": _profile_parts})
 
-    run_batches(stream, os.path.join(root, "_checkpoint_validate"), handle)
+    run_batches(stream, os.path.join(root, f"_checkpoint_{feed}"), handle)
 
 
 def clean_table(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_sessions(incremental.read_state(spark, os.path.join(root, "frontier")))
+    """The latest version of each record whose latest version satisfies every rule."""
+    return incremental.clean_rows(incremental.read_frontier(spark, os.path.join(root, "frontier")))
 
 
 def quarantine_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "quarantine")).select("row_id", "ingested_at", "rule").distinct()
+    """Current records that break a rule, with the first one; ties for the latest version too."""
+    state = incremental.read_frontier(spark, os.path.join(root, "frontier"))
+    return state.where(F.col("rule").isNotNull()).select("row_id", "ingested_at", "source_file", "rule")
 
 
-def daily_type_activity(clean: DataFrame) -> DataFrame:
-    """Sessions, calories and mean duration per (UTC day of recorded_at, known type)."""
-    known = clean.where(F.col("workout_type").isin(list(KNOWN_TYPES)))
-    agg = known.groupBy(utc_date("recorded_at").alias("day"), "workout_type").agg(*sums("calories", "duration_hours"))
-    return agg.select(
+def _known() -> Column:
+    return F.col("workout_type").isin(*KNOWN_TYPES)
+
+
+def _daily_parts(rows: DataFrame) -> DataFrame:
+    """Totals per day and known type, in each bucket on its own."""
+    clean = rows.where(F.col("rule").isNull() & _known())
+    return clean.groupBy("bucket", utc_date("recorded_at").alias("day"), "workout_type").agg(*sums("calories", "duration_hours"))
+
+
+def _profile_parts(rows: DataFrame) -> DataFrame:
+    """Totals per profile in each bucket; profiles without a session of a known type count too."""
+    known = rows.where(F.col("rule").isNull()).withColumn("_known", _known())
+    return known.groupBy("bucket", *PROFILE).agg(
+        F.count_if("_known").alias("sessions"),
+        F.sum(F.when(F.col("_known"), units("calories", 0))).alias("_s_calories"),
+        F.max(F.when(F.col("_known"), F.col("recorded_at"))).alias("last_recorded_at"),
+    )
+
+
+_SUM = T.DecimalType(38, 0)
+_DAILY = T.StructType().add("day", T.DateType()).add("workout_type", T.StringType()).add("_n", T.LongType()).add("_s_calories", _SUM).add("_s_duration_hours", _SUM)
+_PROFILES = T.StructType([EXPORT[c] for c in PROFILE]).add("sessions", T.LongType()).add("_s_calories", _SUM).add("last_recorded_at", T.TimestampType())
+
+
+def _live(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    return read_buckets(spark, current_version(spark, os.path.join(root, "frontier")), table, schema)
+
+
+def _as_buckets(clean: DataFrame) -> DataFrame:
+    return clean.withColumns({"bucket": F.lit(0), "rule": F.lit(None).cast("string")})
+
+
+def _daily_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("day", "workout_type").agg(*resum("calories", "duration_hours")).select(
         "day",
         "workout_type",
         F.col("_n").cast("long").alias("sessions"),
@@ -113,32 +149,43 @@ def daily_type_activity(clean: DataFrame) -> DataFrame:
     )
 
 
+def _profile_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*PROFILE).agg(
+        F.sum("sessions").alias("sessions"), F.sum("_s_calories").cast("double").alias("total_calories"), F.max("last_recorded_at").alias("last_recorded_at")
+    )
+
+
+def daily_type_activity(clean: DataFrame) -> DataFrame:
+    """Sessions, calories and mean duration per (UTC day of recorded_at, known type)."""
+    return _daily_totals(_daily_parts(_as_buckets(clean)))
+
+
 def profile_totals(clean: DataFrame) -> DataFrame:
     """Sessions, calories and last session time per member profile (known types)."""
-    known = clean.where(F.col("workout_type").isin(list(KNOWN_TYPES)))
-    return known.groupBy(*PROFILE).agg(
-        F.count(F.lit(1)).cast("long").alias("sessions"),
-        F.sum("calories").alias("total_calories"),
-        F.max("recorded_at").alias("last_recorded_at"),
-    )
+    return _profile_totals(_profile_parts(_as_buckets(clean))).where("sessions > 0")
 
 
-def refresh_reports(spark: SparkSession, root: str) -> None:
-    """Rebuild the live report tables from the merged clean state (after each batch)."""
-    clean = clean_table(spark, root)
-    daily_type_activity(clean).write.mode("overwrite").parquet(os.path.join(root, "daily_type_activity"))
-    profile_totals(clean).write.mode("overwrite").parquet(os.path.join(root, "profile_totals"))
+def live_daily_type_activity(spark: SparkSession, root: str) -> DataFrame:
+    """``daily_type_activity`` of the clean table under ``root``, from its stored totals."""
+    return _daily_totals(_live(spark, root, "daily", _DAILY))
 
 
-def validate_and_report(spark: SparkSession, stream: DataFrame, root: str) -> None:
-    """Validation plus live daily and per-profile totals kept current per micro-batch."""
-    frontier = os.path.join(root, "frontier")
+def live_profile_totals(spark: SparkSession, root: str) -> DataFrame:
+    """``profile_totals`` of the clean table under ``root``, from its stored totals."""
+    return _profile_totals(_live(spark, root, "profiles", _PROFILES)).where("sessions > 0")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_frontier(spark, frontier, batch)
-        refresh_reports(spark, root)
 
-    run_batches(stream, os.path.join(root, "_checkpoint_reports"), handle)
+def live_gym_kpis(spark: SparkSession, root: str, gyms: DataFrame) -> DataFrame:
+    """Sessions of known types and their calories per gym, from the stored totals.
+
+    A new profile can move others to another gym.  Members aren't numbered anew for that:
+    counts per gender and age show which gym such a group belongs to, and only in the few
+    groups that a boundary between gyms crosses are profiles ranked.
+    """
+    profiles = _profile_totals(_live(spark, root, "profiles", _PROFILES))
+    placed = allocate_by_groups(profiles, PROFILE[:2], PROFILE[2:], "gym_id")
+    totals = placed.groupBy("gym_id").agg(F.sum("sessions").alias("sessions"), F.sum("total_calories").alias("total_calories"))
+    return gyms.join(totals, "gym_id", "left").select("gym_id", "gym_name", F.coalesce("sessions", F.lit(0)).alias("sessions"), F.coalesce("total_calories", F.lit(0.0)).alias("total_calories"))
 
 
 # ---- per-batch partials --------------------------------------------------------------
