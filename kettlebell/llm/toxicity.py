@@ -179,18 +179,20 @@ def _choose_terms(counts: dict[str, tuple[int, int]]) -> list[Term]:
     return chosen
 
 
-def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", support: int = 6, share: float = 0.01, purity: float = 0.9) -> tuple[list[Term], np.ndarray]:
+def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", evidence: float = 8.0, majority: float = 0.6, purity: float = 0.9) -> tuple[list[Term], np.ndarray]:
     """Lexicon and model weights from labelled texts.
 
-    A beginning of at least four letters enters if at least ``support`` toxic documents and
-    a ``share`` of all of them have it, and ``purity`` of the documents that have it are
-    toxic.  Copies of a text count once, so that its other words don't enter.  Misspelled forms of a term count only if they, too,
-    keep to toxic documents.  The result is small: it grows with what the labelled rows
-    hold, so the caller bounds those.
+    A beginning of four to fourteen characters (a word's end counts as one) enters if most
+    documents that have it are toxic, a ``majority`` at least, and chance would hardly make
+    them so: ``evidence`` is the least log likelihood ratio against the toxic share of all
+    documents.  Rare terms of a language with few labels can so enter if clean texts avoid
+    them.  Copies of a text count once, so that its other words don't enter.  Misspelled
+    forms of a term count only if ``purity`` of the documents with them are toxic.  Labels
+    other than 0 and 1 don't count.  The result is small: it grows with what the labelled
+    rows hold, so the caller bounds those.
     """
-    rows = stored(labelled.select(F.col(text_col).cast("string"), F.col(label_col).cast("int")).where(F.col(label_col).isNotNull()).dropDuplicates([text_col]))
-    toxic = rows.agg(F.sum(label_col)).first()[0] or 0
-    support = max(support, int(share * toxic))
+    rows = stored(labelled.select(F.col(text_col).cast("string"), F.col(label_col).cast("int")).where(F.col(label_col).isin(0, 1)).dropDuplicates([text_col]))
+    usual = rows.agg(F.avg(label_col)).first()[0] or 0.0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter(), Counter()
@@ -211,7 +213,9 @@ def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
         yield counts()
 
     starts = rows.mapInArrow(count, "start string, toxic long, clean long").groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    telling = starts.where((F.col("toxic") >= support) & (F.col("toxic") >= purity * (F.col("toxic") + F.col("clean"))))
+    share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    ratio = F.col("toxic") * F.log(share / usual) + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    telling = starts.where((share >= majority) & (share > usual) & (ratio >= evidence)) if 0 < usual < 1 else starts.limit(0)
     terms = _choose_terms({r.start: (r.toxic, r.clean) for r in telling.collect()})
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

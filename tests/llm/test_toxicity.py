@@ -51,3 +51,13 @@ def test_nothing_to_learn_or_score(spark):
     model = toxicity.learn(empty)
     assert toxicity.score(empty, *model).count() == 0
     assert toxicity.score(spark.createDataFrame([(1, "some text", "x", 0)], SCHEMA), *model).first()["score"] < 0.3
+
+
+def test_terms_of_a_language_with_few_labels_enter(spark):
+    random = np.random.default_rng(4)
+    rare = lambda i, toxic: (9000 + i, " ".join([*(f"mot{n}" for n in random.integers(0, 80, 40)), "grumchon" if toxic else "plume"]), "x", toxic)
+    labelled = [*texts(random, 400, 0), *(rare(i, int(i < 5)) for i in range(500)), (5, "a label that means nothing", "x", 7)]
+    model = toxicity.learn(spark.createDataFrame(labelled, SCHEMA))
+    assert "grumchon".startswith(tuple(t.text for t in model[0] if t.text[0] == "g"))
+    got = toxicity.score(spark.createDataFrame([rare(i, i % 2) for i in range(100, 140)], SCHEMA), *model).collect()
+    assert all((r["score"] >= 0.3) == bool(r.toxic) for r in got)
