@@ -14,7 +14,7 @@ from kettlebell.llm.stored import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score stays under the threshold."""
+    """Documents whose toxicity score stays under the threshold; null and empty texts stay."""
     model = toxicity.learn(toxicity.labelled_sample(docs, queries.table(spark, sf_dir, "labels")))
     scored = toxicity.score(docs.withColumn("_doc", F.struct(*[F.col(c) for c in docs.columns])).select("_doc", "text"), *model)
     return scored.where(F.col("score") < queries.TOXIC_FROM).select("_doc.*")
@@ -27,15 +27,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     different texts under one id both stay.  A row without an id is compared like any other
     and stays if no row of its group has one.
     """
+    key = max(docs.columns, key=len) + "_row"  # no column has this name
     # Stored, so that a row has the same key each time it is read.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
-    groups = simhash_tiles.simhash_groups(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row")).alias("first")).select("first._row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()))
+    groups = simhash_tiles.simhash_groups(rows, key).join(rows.select(key, "doc_id"), key)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", key)).alias("first")).select(f"first.{key}")
+    return rows.join(first, key, "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without passages that occur more than once."""
+    """The documents without passages that occur more than once; null texts stay null."""
     cut = repeated_passages.remove_repeats(docs, as_text=True).withColumn("text", F.when(F.size("removed") > 0, F.col("kept")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
