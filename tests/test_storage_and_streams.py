@@ -87,14 +87,14 @@ def test_stream_restart_gives_the_batch_result(spark, sf0001, tmp_path):
     for i in range(2):
         name = next(p for p in os.listdir(src / f"part{i}") if p.endswith(".parquet"))
         os.link(src / f"part{i}" / name, staged / f"workout_log-{i}.parquet")
-    feed.validate_and_report(spark, feed.export_stream(spark, str(staged)), root)
+    feed.validate(spark, feed.export_stream(spark, str(staged)), root)
     name = next(p for p in os.listdir(src / "part2") if p.endswith(".parquet"))
     os.link(src / "part2" / name, staged / "workout_log-2.parquet")
-    feed.validate_and_report(spark, feed.export_stream(spark, str(staged)), root)
+    feed.validate(spark, feed.export_stream(spark, str(staged)), root)
     assert _same(feed.clean_table(spark, root).select(*EXPORT_COLUMNS), cleaning.clean_sessions(export))
-    daily = spark.read.parquet(os.path.join(root, "daily_type_activity"))
+    daily = feed.live_daily_type_activity(spark, root)
     assert _same(daily, feed.daily_type_activity(cleaning.clean_sessions(export)))
-    totals = spark.read.parquet(os.path.join(root, "profile_totals"))
+    totals = feed.live_profile_totals(spark, root)
     assert _same(totals, feed.profile_totals(cleaning.clean_sessions(export)))
 
 
