@@ -8,8 +8,11 @@ The median is found on a 62-bit position: the dimension's value, then a hash of
 then a hash of the document.  Each pass sums sizes by the next 12 bits inside the slice
 that holds the median, so a pass returns at most 4096 sums per cell, however many rows
 there are, and a value that a third of the rows share is still cut in the right place.
-Equal texts share their metadata and lie side by side; a cut moves to the edge of such a
-group unless that would unbalance the two sides by more than ``tolerance``.
+Equal texts share their metadata and lie side by side; a cut moves to the nearer edge of
+such a group, which is only split if it is larger than a whole shard.  Groups of copies that
+hold more than ``heavy`` of a shard would unbalance the two sides of a cut that meets them,
+so at each level they go to one end of the order or the other, and cuts fall between
+small documents.
 """
 
 from __future__ import annotations
@@ -50,13 +53,15 @@ def _choice(key: str, cases: dict[int, Column], other: Column) -> Column:
     return other if out is None else out.otherwise(other)
 
 
-def assign_shards(rows: DataFrame, size_col: str, dimensions: list[str], text_hash: str, row_hash: str, shards: int, tolerance: float = 0.002) -> DataFrame:
+def assign_shards(rows: DataFrame, size_col: str, dimensions: list[str], text_hash: str, row_hash: str, shards: int, group_size: str | None = None, heavy: float = 0.01) -> DataFrame:
     """``rows`` with a ``shard`` from 0 to ``shards - 1`` whose sizes are near equal.
 
-    ``dimensions`` are numeric columns; a null counts as their lowest value.  With fewer
-    rows than shards some shards stay empty.
+    ``dimensions`` are numeric columns; a null counts as their lowest value.  ``group_size``
+    holds the size of all copies of a row's text together, or null for a text without copies.
+    With fewer rows than shards some shards stay empty.
     """
-    span = rows.agg(*[F.struct(F.min(d), F.max(d)) for d in dimensions]).first()
+    total, *span = rows.agg(F.sum(size_col), *[F.struct(F.min(d), F.max(d)) for d in dimensions]).first()
+    is_heavy = F.coalesce(F.col(group_size) > F.lit(heavy * float(total or 0) / shards), F.lit(False)) if group_size else F.lit(False)
     top = (1 << VALUE_BITS) - 1
     scaled = []
     for i, (d, (low, high)) in enumerate(zip(dimensions, span)):
@@ -64,7 +69,7 @@ def assign_shards(rows: DataFrame, size_col: str, dimensions: list[str], text_ha
         scaled.append(F.coalesce(F.floor((F.col(d) - F.lit(low)) / F.lit(width) * F.lit(top)), F.lit(0)).cast("long").alias(f"_d{i}"))
     ties = F.shiftleft(F.col(text_hash).bitwiseAND(F.lit((1 << TEXT_BITS) - 1)), ROW_BITS).bitwiseOR(F.col(row_hash).bitwiseAND(F.lit((1 << ROW_BITS) - 1)))
     held = rows.select("*", *scaled, ties.cast("long").alias("_ties"), F.lit(0).cast("long").alias("_cell"))
-    cells, leaves = [Cell(0, shards, 0)], {}
+    cells, leaves, level = [Cell(0, shards, 0)], {}, 0
     while cells:
         split = {c.path: c for c in cells if c.leaves > 1}
         leaves.update({c.path: c.first for c in cells if c.leaves == 1})
@@ -76,6 +81,8 @@ def assign_shards(rows: DataFrame, size_col: str, dimensions: list[str], text_ha
         for path, weight, *wide in inside.groupBy("_cell").agg(F.sum(size_col), *widths).collect():
             split[path].weight, split[path].widest = int(weight), max(range(len(wide)), key=lambda i: wide[i])
         value = _choice("_cell", {p: F.col(f"_d{c.widest}") for p, c in split.items()}, F.lit(0))
+        end = F.shiftrightunsigned(F.col(text_hash), TEXT_BITS + level).bitwiseAND(F.lit(1)) * F.lit(top)
+        value, level = F.when(is_heavy, end).otherwise(value), level + 1
         inside = inside.select("_cell", size_col, F.shiftleft(value, TEXT_BITS + ROW_BITS).bitwiseOR(F.col("_ties")).alias("_at"))
         for low, bits in _STEPS:
             searched = {p: c for p, c in split.items() if c.prefix >= 0 and c.weight}
@@ -93,9 +100,9 @@ def assign_shards(rows: DataFrame, size_col: str, dimensions: list[str], text_ha
                         break
                     cell.below += weight
                 if low == ROW_BITS:
-                    near = min(cell.options[-2:], key=lambda o: abs(o[0] - cell.goal))
-                    if abs(near[0] - cell.goal) <= tolerance * cell.weight / cell.leaves:
-                        cell.options, cell.prefix = [near], -1
+                    (start_at, _), (end_at, _) = edges = cell.options[-2:]
+                    if end_at - start_at <= cell.weight / cell.leaves:
+                        cell.options, cell.prefix = [min(edges, key=lambda o: abs(o[0] - cell.goal))], -1
         cuts = {p: min(c.options, key=lambda o: abs(o[0] - c.goal))[1] if c.options else 0 for p, c in split.items()}
         at = F.shiftleft(value, TEXT_BITS + ROW_BITS).bitwiseOR(F.col("_ties"))
         side = _choice("_cell", {p: (at >= F.lit(cut)).cast("long") for p, cut in cuts.items()}, F.lit(0))
@@ -129,8 +136,8 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
 
     ``size`` is the text's UTF-8 bytes plus one; a null text has none.  The dimensions are
     the logarithm of the size and a hash of each column in ``labels``; copies of a text take
-    the labels of one of them, so that they stay together.  Repeated and null ids keep a row
-    each.  An empty table gives no rows.
+    the labels of one of them and stay in one shard, unless they are larger than a shard.  A
+    null text counts as a copy of the empty one.  Repeated and null ids keep a row each.  An empty table gives no rows.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     narrow = docs.select(
@@ -142,9 +149,9 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     )
     narrow = materialize(narrow)
     names = [f"_l{i}" for i in range(len(labels))]
-    copies = narrow.groupBy("_text").agg(F.count(F.lit(1)).alias("_n"), *[F.min(c).alias(f"{c}m") for c in names]).where("_n > 1").drop("_n")
+    copies = narrow.groupBy("_text").agg(F.count(F.lit(1)).alias("_n"), F.sum("size").alias("_copies"), *[F.min(c).alias(f"{c}m") for c in names]).where("_n > 1").drop("_n")
     grouped = narrow.join(copies, "_text", "left").select(
-        id_col, "size", "text_crc32", "_text", F.xxhash64(id_col).alias("_id"), F.log("size").alias("_size"), *[F.coalesce(f"{c}m", c).alias(c) for c in names]
+        id_col, "size", "text_crc32", "_text", "_copies", F.xxhash64(id_col).alias("_id"), F.log("size").alias("_size"), *[F.coalesce(f"{c}m", c).alias(c) for c in names]
     )
-    dealt = assign_shards(grouped, "size", ["_size", *names], "_text", "_id", shards)
+    dealt = assign_shards(grouped, "size", ["_size", *names], "_text", "_id", shards, "_copies")
     return number_in_shards(dealt.select(id_col, "size", "text_crc32", "shard"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from kettlebell.llm.arrow import runs
 from kettlebell.llm.components import connected_components, stars
 from kettlebell.llm.stored import stored
-from kettlebell.llm.vectors import unit, usable
+from kettlebell.llm.vectors import comparable, unit
 
 BLOCK_ROWS = 1024
 BUCKET_ROWS = 16
@@ -50,11 +50,13 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
 
     Rows link when their cosine, in double precision, is ``threshold`` or more.  A pair right
     at the threshold is found with probability ``recall``, closer pairs more surely.
-    ``component_id`` is the smallest id reachable over links; ``kept`` marks that row.  Rows
-    that ``usable`` leaves out link with nothing and are kept.  Ids should be unique.
+    ``component_id`` is the smallest id reachable over links; ``kept`` marks the rows that have
+    it.  Rows that can't be compared link with nothing and are kept.  An id may repeat: rows
+    are compared by their vectors alone, and each row gets its own result.
     """
-    rows = usable(vectors, id_col, vector_col)
-    classes = stored(rows.groupBy("v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
+    rows = comparable(vectors, id_col, vector_col)
+    classes = rows.where("v is not null").groupBy("v").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    classes = stored(classes.withColumn("id", F.monotonically_increasing_id()))
     width, directions, tables = table_sizes(classes.count(), threshold, recall)
 
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +73,7 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
             found = (cells * odd).sum(2) + np.arange(tables)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found.tolist(), pa.list_(pa.int64()))], ["v", "id", "copies", "buckets"])
 
-    hashed = stored(classes.mapInArrow(hash_all, "v array<double>, id long, copies long, buckets array<long>"))
+    hashed = stored(classes.select("v", "id", "copies").mapInArrow(hash_all, "v array<double>, id long, copies long, buckets array<long>"))
     keys = hashed.select("id", F.posexplode("buckets").alias("at", "bucket"))
     sizes = keys.groupBy("at", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     sizes = sizes.select("at", "bucket", F.ceil(F.col("n") / F.lit(BLOCK_ROWS)).cast("int").alias("blocks"))
@@ -114,10 +116,11 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     found = stored(members.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "id long, links long, root long"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("id", "root"))
-    summary = classes.join(links, "id", "left").join(groups, "id", "left").select(
-        "v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
+    least = groups.join(classes.select("id", "first"), "id").groupBy("component_id").agg(F.min("first").alias("least"))
+    summary = classes.join(links, "id", "left").join(groups.join(least, "component_id").select("id", "least"), "id", "left").select(
+        "v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).cast("long").alias("n_links"), F.coalesce("least", "first").alias("component_id")
     )
-    named = rows.join(summary, "v").select("id", "n_links", "component_id")
-    everyone = vectors.select(F.col(id_col).cast("long").alias("id")).join(named, "id", "left")
-    component = F.coalesce("component_id", "id")
-    return everyone.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
+    linked = rows.where("v is not null").join(summary, "v").select("id", "n_links", "component_id")
+    others = rows.where("v is null").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    kept = F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept")
+    return linked.unionByName(others).select(F.col("id").alias(id_col), "n_links", "component_id", kept)

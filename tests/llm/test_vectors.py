@@ -67,6 +67,15 @@ def test_links_equal_brute_force(spark):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in ODD)
 
 
+def test_repeated_ids_keep_a_row_each(spark):
+    x, y = [1.0] + [0.0] * 15, [0.0, 1.0] + [0.0] * 14
+    rows = [(7, x), (7, x), (7, y), (3, y), (9, y), (7, None), (None, x)]
+    got = near_vector_groups(spark.createDataFrame([(i, v, "x", 1) for i, v in rows], SCHEMA)).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in got) == [
+        (0, 0, 0, True), (3, 2, 3, True), (7, 0, 7, True), (7, 1, 7, True), (7, 1, 7, True), (7, 2, 3, False), (9, 2, 3, False),
+    ]
+
+
 def test_tables_without_usable_vectors(spark):
     assert near_vector_groups(frame(spark, {})).count() == 0
     assert nearest(frame(spark, {}), "id % 20 = 0").count() == 0
