@@ -100,6 +100,16 @@ def _place(spark: SparkSession, name: str, folder: str, location: str | None, de
     return location or lasting_location(spark, name, delivered_files(spark, folder, deliveries))
 
 
+def _replace_table(spark: SparkSession, table: DataFrame, location: str) -> DataFrame:
+    """Store ``table`` under ``location``, make it the current version there, and read it back."""
+    from kettlebell.sources.current import switch_version
+
+    path = os.path.join(location, f"v-{uuid4().hex}")
+    table.write.parquet(path)
+    switch_version(spark, location, path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 # ---- cleaning ------------------------------------------------------------------------
 
 
@@ -231,6 +241,32 @@ def warehouse_build_history(spark: SparkSession, folder: str, location: str | No
     return build_totals(spark, location)
 
 
+def store_deliveries(spark: SparkSession, folder: str, location: str, deliveries: tuple[str, ...]) -> None:
+    """Make the warehouse of these deliveries, taken as one export, the current one at
+    ``location``; nothing is done if it is that already."""
+    from kettlebell.sources.current import newest_switch
+
+    newest, taken = newest_switch(spark, location), "+".join(deliveries)
+    if newest is None or newest.delivery != taken:
+        _store_build(built_warehouse(spark, folder, deliveries), location, taken)
+
+
+def withdraw_delivery(spark: SparkSession, folder: str, location: str | None = None, withdrawn: str = "next_log_1") -> DataFrame:
+    """Take a faulty delivery back out of the warehouse at ``location``, as if it had never
+    arrived, and list the sessions that this changes.
+
+    The warehouse is rebuilt from the others, since members and their gyms depend on every
+    session.  ``store_deliveries`` takes the delivery in again.
+    """
+    from kettlebell.plans.differences import withdrawn_sessions
+
+    location = _place(spark, "withdrawals", folder, location, DELIVERIES)
+    remaining = tuple(d for d in DELIVERIES if d != withdrawn)
+    store_deliveries(spark, folder, location, remaining)
+    before, after = built_warehouse(spark, folder, DELIVERIES), built_warehouse(spark, folder, remaining)
+    return withdrawn_sessions(before.clean, after.clean, read_export(spark, table_path(folder, withdrawn)))
+
+
 def compare_warehouse_builds(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """What the two later deliveries change in each table, before their build replaces anything.
 
@@ -377,17 +413,45 @@ def gym_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return _reports().gym_monthly_kpis(warehouse(spark, folder))
 
 
+def _sessions_of_members(b: Built) -> DataFrame:
+    """The records behind the fact's sessions, with their members and gyms.
+
+    Members of a gym count whatever it offers, so the offerings are not read.
+    """
+    typed = load.lookup_workout_type(b.clean, b.catalogues.training_type)
+    banded = load.classify_bmi(typed, b.catalogues.bmi_band.select("bmi_category_id", "bmi_min", "bmi_max"))
+    return load.attach_members(banded, b.members)
+
+
 def member_retention_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Members of a gym count whatever it offers, so the offerings are not read."""
     from kettlebell.functions.dates import cyclic_date
 
     b = built_warehouse(spark, folder)
-    typed = load.lookup_workout_type(b.clean, b.catalogues.training_type)
-    banded = load.classify_bmi(typed, b.catalogues.bmi_band.select("bmi_category_id", "bmi_min", "bmi_max"))
-    sessions = load.attach_members(banded, b.members).withColumn("date", cyclic_date("row_id"))
+    sessions = _sessions_of_members(b).withColumn("date", cyclic_date("row_id"))
     return _reports().member_retention_by_month(sessions, b.catalogues.gym)
 
 
+def gym_peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans import occupancy
+
+    b = built_warehouse(spark, folder)
+    return occupancy.gym_peak_occupancy(_sessions_of_members(b), b.catalogues.gym)
+
+
+def measure_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    from kettlebell.plans.correlations import rank_correlations
+    from kettlebell.plans.wide import wide_sessions
+
+    return rank_correlations(materialize(wide_sessions(warehouse(spark, folder))))
+
+
+def session_kpi_cube(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The cube is stored at ``location``, where dashboards read it; a new one replaces it."""
+    from kettlebell.plans import cube
+
+    return _replace_table(spark, cube.session_kpi_cube(warehouse(spark, folder)).coalesce(1), _place(spark, "kpi_cube", folder, location))
+
+
 def gender_age_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return _reports().gender_age_kpis(warehouse(spark, folder))
 
@@ -478,6 +542,23 @@ def standardise_session_text(spark: SparkSession, folder: str, location: str | N
     return reduce(DataFrame.unionByName, (df.select(F.lit(column).alias("column_name"), "raw_value", "standard_value", "rows") for column, df in found.items()))
 
 
+def delivery_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each later delivery compared with all before it."""
+    from kettlebell.plans import drift
+
+    return drift.delivery_drift({d: read_export(spark, table_path(folder, d)) for d in DELIVERIES})
+
+
+def recover_rejected_sessions(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The export with recovered values in place is stored at ``location``."""
+    from kettlebell.plans import recovery
+
+    b = built_warehouse(spark, folder)
+    found = materialize(recovery.recoverable_sessions(b.export, b.members))
+    _replace_table(spark, recovery.recovered_export(b.export, found), _place(spark, "recovered_export", folder, location))
+    return found.drop("ingested_at")
+
+
 # ---- approximate reports ---------------------------------------------------------------
 
 

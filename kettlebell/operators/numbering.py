@@ -66,6 +66,27 @@ def global_row_number(
     return numbered.drop("_part", "_pos", "_first", "_offset", "_total")
 
 
+def running_sums(df: DataFrame, groups: Sequence[str], order_by: Sequence[str], totals: dict[str, str], num_partitions: int | None = None) -> DataFrame:
+    """Add running sums up to and including each row, in ``order_by`` within ``groups``.
+
+    ``totals`` maps each new column to the one that it sums.  ``order_by`` tells the rows of a
+    group apart; ``groups`` hold no NULL.  A group may have any number of rows: these are
+    range-partitioned, summed within each slice, and raised by the sums of the slices before,
+    of which there are no more than groups and partitions together.
+    """
+    keys = [*groups, "_slice"]
+    sliced = materialize(
+        df.repartitionByRange(_partitions(df, num_partitions), *groups, *order_by).withColumn("_slice", F.spark_partition_id())
+    )
+    before = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.groupBy(*keys).agg(*[F.sum(source).alias(name) for name, source in totals.items()])
+    bases = slices.select(*keys, *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_base_{name}") for name in totals])
+    within = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    summed = sliced.withColumns({name: F.sum(source).over(within) for name, source in totals.items()})
+    raised = {name: F.col(name) + F.col(f"_base_{name}") for name in totals}
+    return summed.join(bases, keys).withColumns(raised).select(*df.columns, *totals)
+
+
 def number_distinct(
     df: DataFrame,
     cols: Sequence[str],
