@@ -445,6 +445,16 @@ def measure_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return rank_correlations(materialize(wide_sessions(warehouse(spark, folder))))
 
 
+def anonymise_members(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Sessions without anything that singles out a member are stored at ``location``."""
+    from kettlebell.plans import anonymity
+
+    wh = warehouse(spark, folder)
+    groups = materialize(anonymity.anonymous_groups(wh.dim_member))
+    _replace_table(spark, anonymity.anonymous_sessions(wh.fact_session, wh.dim_workout_type, groups), _place(spark, "anonymous_sessions", folder, location))
+    return groups
+
+
 def session_kpi_cube(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The cube is stored at ``location``, where dashboards read it; a new one replaces it."""
     from kettlebell.plans import cube
