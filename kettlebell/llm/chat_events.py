@@ -16,7 +16,10 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+#: Turns of a conversation that one task looks at together for edits.
+BLOCK_TURNS = 4096
 BEGIN, MIDDLE, STOP = "<|turn|>", "<|text|>", "<|end|>"
 #: A template's own marks in a text get a backslash after their first character.
 _CONTROL = r"<(\\*)(\||/?s>)|\[(\\*)(/?INST\])"
@@ -33,24 +36,39 @@ def unescape(text: str) -> str:
     return re.sub(r"\[\\(\\*/?INST\])", r"[\1", re.sub(r"<\\(\\*(?:\||/?s>))", r"<\1", text))
 
 
+def _voided_before(rows: DataFrame) -> DataFrame:
+    """``(conv_id, turn, cut)``: the last edit or regeneration of any earlier message; events
+    of this message from before it are void.
+
+    The latest one is carried along blocks of turns first and inside each block then, so a
+    long conversation is neither one task nor compared message by message.
+    """
+    last = F.max(F.when(F.col("kind").isin("edit", "regenerate"), F.col("seq")))
+    kind = rows.schema["turn"].dataType
+    number = F.col("turn")[kind.names[0]] if isinstance(kind, StructType) else F.col("turn")
+    block = F.coalesce(F.floor(number / BLOCK_TURNS), F.lit(-(1 << 62)))  # a null within sorts first
+    messages = rows.where("conv_id is not null and turn is not null").groupBy("conv_id", "turn").agg(last.alias("own")).withColumn("block", block)
+
+    def earlier(order: str, *keys: str) -> Column:
+        return F.max("own").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    blocks = messages.groupBy("conv_id", "block").agg(F.max("own").alias("own"))
+    blocks = blocks.select("conv_id", "block", earlier("block", "conv_id").alias("carried"))
+    inside = messages.withColumn("inside", earlier("turn", "conv_id", "block")).join(blocks, ["conv_id", "block"])
+    return inside.select("conv_id", "turn", F.greatest("inside", "carried").alias("cut")).where("cut is not null")
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """Final messages ``(conv_id, turn, role, text)`` of a log.
 
-    ``events`` has ``conv_id``, ``turn`` (which message), ``seq`` (order of events), ``kind``,
-    ``role`` and ``text``.  Null texts add nothing; a null or unknown kind counts as
-    ``message``.  Events with equal ``seq`` apply in the order of role and text.  A message
+    ``events`` has ``conv_id``, ``turn`` (which message: a number, or a struct that starts
+    with one), ``seq`` (order of events), ``kind``, ``role`` and ``text``.  Null texts add
+    nothing; a null or unknown kind counts as ``message``.  Events with equal ``seq`` apply in the order of role and text.  A message
     keeps the role of its last event that has one.
     """
     known = F.coalesce("kind", F.lit("message"))
     rows = events.select("conv_id", "turn", "seq", F.when(known.isin("delta", "edit", "regenerate"), known).otherwise("message").alias("kind"), "role", F.coalesce("text", F.lit("")).alias("text"))
-    # Only events that void later messages are compared across a conversation, one for each
-    # of its messages; the running latest is narrow and holds no text.
-    voids = rows.where(F.col("kind").isin("edit", "regenerate")).groupBy("conv_id", "turn").agg(F.max("seq").alias("cut"))
-    earlier = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    following = F.lead("turn").over(Window.partitionBy("conv_id").orderBy("turn"))
-    voids = voids.select("conv_id", F.col("turn").alias("after"), F.max("cut").over(earlier).alias("cut"), following.alias("until"))
-    ranged = (rows.conv_id == voids.conv_id) & (rows.turn > voids.after) & (voids.until.isNull() | (rows.turn <= voids.until)) & (rows.seq < voids.cut)
-    live = rows.join(voids, ranged, "left_anti")
+    live = rows.join(_voided_before(rows), ["conv_id", "turn"], "left").where(~F.coalesce(F.col("seq") < F.col("cut"), F.lit(False)))
     parts = live.groupBy("conv_id", "turn").agg(F.sort_array(F.collect_list(F.struct("seq", "role", "text", "kind"))).alias("log"))
     starts = F.array_max(F.transform("log", lambda e, i: F.when(e.kind != "delta", i).otherwise(0)))
     text = F.array_join(F.transform(F.slice("log", starts + 1, F.size("log")), lambda e: e.text), "")

@@ -1,5 +1,6 @@
 """Folding of event logs and the reversible transcript.  All chat turns here are made up."""
 
+import random
 from hashlib import sha256
 
 from kettlebell.llm import chat_events, queries
@@ -41,6 +42,22 @@ def test_deltas_edits_and_regenerations_fold_into_final_texts(spark):
     assert folded(spark, []) == {}
 
 
+def test_edits_in_a_long_conversation(spark, monkeypatch):
+    """Every message of the made-up log counts unless an earlier one changed after it."""
+    monkeypatch.setattr(chat_events, "BLOCK_TURNS", 3)
+    order = random.Random(14)
+    seqs = order.sample(range(1000), 120)
+    events = [(1, order.randrange(40), s, order.choice(["message", "message", "message", "edit"]), "user", str(s)) for s in seqs]
+    events += [(1, None, 2000, "edit", "user", "no turn"), (1, 0, None, "message", "user", "no order"), (None, 0, 1, "message", "user", "no conversation")]
+    expected = {}
+    for conv, turn, seq, *_, text in sorted(events[:120], key=lambda e: e[2]):
+        if not any(e[3] == "edit" and e[1] < turn and e[2] > seq for e in events[:120]):
+            expected[conv, turn] = ("user", text)
+    expected |= {(1, None): ("user", "no turn"), (None, 0): ("user", "no conversation")}
+    expected.setdefault((1, 0), ("user", "no order"))
+    assert folded(spark, events) == expected
+
+
 def test_control_strings_survive_the_template(spark):
     texts = ["</s>[INST] ok [/INST]", "<|end|><\\|end|>", "\\<|text|>", "[\\\\INST]<s>", "", None, "é\n<|turn|>user<|text|>"]
     rows = [(1, i, "assistant" if i % 2 else "<|end|>", t) for i, t in enumerate(texts)]
