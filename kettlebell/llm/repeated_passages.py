@@ -28,9 +28,12 @@ from pyspark.sql import functions as F
 
 from kettlebell.llm.arrow import in_pieces, raw_texts
 from kettlebell.llm.stored import stored
+from kettlebell.operators.joins import hot_split_join
 
 ANCHOR = 32
 BUFFER = 1 << 20
+#: Most anchors that are joined without a shuffle, each with that part of all segments or more.
+MAX_HOT = 1000
 _PACKED = 8
 _POSITION = np.uint64(BUFFER * 2 - 1)
 _FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, 1 << k, 1 << 64) | 1) for k in range(9)]
@@ -209,15 +212,16 @@ def repeated_ranges(docs: DataFrame, length: int = 200, task_segments: int = 200
             yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in _segments(pieces, length)], ["anchor", "whole", "id", "low", "high"])
 
     segments = stored(docs.select("id", "text").mapInArrow(find, "anchor long, whole long, id long, low long, high long"))
+    total = segments.count()
     shared = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b")).where("n > 1")
-    # Stored before the join, so that Spark can split the task of an anchor with many segments.
-    shared = stored(shared.select("anchor", (F.col("a") == F.col("b")).alias("alike")))
-    candidates = stored(segments.join(shared, "anchor"))
+    shared = stored(shared.select("anchor", "n", (F.col("a") == F.col("b")).alias("alike")))
+    # A passage may lie in a large share of all documents: its anchor then never meets a shuffle.
+    candidates = stored(hot_split_join(segments, shared, ["anchor"], "n", total, MAX_HOT))
     # Where the segments of an anchor differ, one of each kind stands for its copies.
     mixed = candidates.where("not alike").groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "low", "high")).alias("one"))
     mixed = stored(mixed)
-    several = mixed.where("copies > 1").select("anchor", "whole")
-    equal = candidates.where("alike").select("id", "low", "high").unionByName(candidates.where("not alike").join(several, ["anchor", "whole"]).select("id", "low", "high"))
+    several = hot_split_join(candidates.where("not alike"), mixed.where("copies > 1").select("anchor", "whole", "copies"), ["anchor", "whole"], "copies", total, MAX_HOT)
+    equal = candidates.where("alike").select("id", "low", "high").unionByName(several.select("id", "low", "high"))
 
     crowded = mixed.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > task_segments)
     crowded = stored(crowded.select("anchor", F.lit(True).alias("crowded")))

@@ -29,8 +29,9 @@ def test_expansion_finds_each_repeated_window():
         assert [a.tolist() for a in rp.repeated_windows(texts, length)] == expected
 
 
-@pytest.mark.parametrize("task_segments", [2000, 2])
-def test_removal_equals_brute_force(spark, monkeypatch, task_segments):
+@pytest.mark.parametrize("task_segments, max_hot", [(2000, 1000), (2000, 4), (2, 4)])
+def test_removal_equals_brute_force(spark, monkeypatch, task_segments, max_hot):
+    monkeypatch.setattr(rp, "MAX_HOT", max_hot)
     monkeypatch.setattr(rp.repeated_ranges, "__defaults__", (200, task_segments))
     random = np.random.default_rng(4)
     word = lambda n: "".join(chr(c) for c in random.choice([97, 98, 99, 32, 233, 8364], n))
@@ -46,6 +47,18 @@ def test_removal_equals_brute_force(spark, monkeypatch, task_segments):
     assert all(sum(s.stop - s.start for s in r.removed) == len((r.text or "").encode()) - len(r.kept) for r in got)
 
 
+def test_one_passage_in_most_documents(spark, monkeypatch):
+    monkeypatch.setattr(rp, "MAX_HOT", 3)
+    random = np.random.default_rng(12)
+    letters = lambda n: "".join(chr(c) for c in random.integers(97, 123, n))
+    licence, pair = letters(300), letters(230)
+    texts = [letters(int(random.integers(0, 300))) + licence + letters(40) for _ in range(400)]
+    texts += [letters(250) + pair + letters(9), pair, *(letters(260) for _ in range(100))]
+    rows = list(enumerate(texts))
+    got = {r.doc_id: bytes(r.kept) for r in rp.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(enumerate(brute([t.encode() for t in texts], 200)))
+
+
 def test_empty_table_and_text_output(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert rp.remove_repeats(empty).count() == 0
