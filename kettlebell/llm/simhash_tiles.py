@@ -7,7 +7,8 @@ Equal fingerprints collapse to one row first, so a large group of copies costs o
 comparison.  The distinct ones are dealt into tiles by the bit counts of their four 16-bit
 quarters.  Flipping one bit changes one of those counts by one, so two tiles whose counts
 differ by more than ``max_bits`` in sum hold no link and never meet.  The others are
-compared in full with exclusive-or and bit counts.
+compared in full with exclusive-or and bit counts.  A tile with many fingerprints is dealt
+out in shares, so that no task compares all of it.
 """
 
 from __future__ import annotations
@@ -23,10 +24,16 @@ from pyspark.sql import functions as F
 
 from kettlebell.llm.arrow import in_pieces, raw_texts
 from kettlebell.llm.components import connected_components, stars
+from kettlebell.llm.stored import stored
+from kettlebell.operators.joins import hot_split_join
 from kettlebell.operators.materialize import materialize
 
 SEED = 42
 TILE_ROWS = 2048
+#: Blocks of ``TILE_ROWS`` fingerprints in one share of a tile, on average.
+SHARE_BLOCKS = 16
+#: Most fingerprints that are joined without a shuffle, each with that part of all rows or more.
+MAX_HOT = 1000
 _QUARTERS = 4
 
 
@@ -64,7 +71,7 @@ def _offsets(max_bits: int) -> list[int]:
     return [c for c in codes if c >= 0]
 
 
-def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
+def fingerprint_links(distinct: DataFrame, max_bits: int, share_blocks: int = SHARE_BLOCKS) -> DataFrame:
     """Edges ``(a, b)`` that join all of ``distinct`` (``id``, ``fp``) within ``max_bits``."""
     tile = sum(F.bit_count(F.shiftrightunsigned("fp", 16 * i).bitwiseAND(F.lit(0xFFFF))) * F.lit(64**i) for i in range(_QUARTERS))
 
@@ -85,11 +92,15 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
             )
 
     tiles = distinct.select(tile.cast("long").alias("tile"), "id", "fp").repartition("tile").sortWithinPartitions("tile", "id")
-    tiles = materialize(tiles.mapInArrow(pack, "tile long, first long, ids binary, fps binary"))
+    tiles = stored(tiles.mapInArrow(pack, "tile long, first long, ids binary, fps binary"))
+    # At most 17 ** 4 tiles exist, however many documents there are.
+    shares = F.broadcast(tiles.groupBy(F.col("tile").alias("meets")).agg(F.ceil(F.count(F.lit(1)) / share_blocks).alias("shares")))
     near = F.explode(F.array(*[F.lit(c).cast("long") for c in _offsets(max_bits)]))
     left = tiles.select(near.alias("step"), "*").select((F.col("tile") + F.col("step")).alias("meets"), F.col("step"), F.col("first").alias("first_a"), F.col("ids").alias("ids_a"), F.col("fps").alias("fps_a"))
     right = tiles.select(F.col("tile").alias("meets"), F.col("first").alias("first_b"), F.col("ids").alias("ids_b"), F.col("fps").alias("fps_b"))
-    pairs = left.join(right, "meets").where("step > 0 or first_a <= first_b").select("ids_a", "fps_a", "ids_b", "fps_b")
+    left = left.join(shares, "meets").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).drop("shares")
+    right = right.join(shares, "meets").withColumn("share", F.pmod(F.xxhash64("first_b"), "shares")).drop("shares")
+    pairs = left.join(right, ["meets", "share"]).where("step > 0 or first_a <= first_b").select("ids_a", "fps_a", "ids_b", "fps_b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,9 +128,9 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     names no group.  Other columns of ``docs`` are ignored; an empty table gives no rows.
     """
     marked = materialize(with_fingerprints(docs, id_col, text_col, shingle_words))
-    distinct = materialize(marked.where("id is not null").groupBy("fp").agg(F.min("id").alias("id")))
-    groups = connected_components(fingerprint_links(distinct, max_bits))
-    named = distinct.join(groups, "id", "left").select("fp", F.coalesce("component_id", "id").alias("component_id"))
-    return marked.join(named, "fp", "left").select(
+    distinct = materialize(marked.groupBy("fp").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
+    groups = connected_components(fingerprint_links(distinct.where("id is not null").select("id", "fp"), max_bits))
+    named = distinct.join(groups, "id", "left").select("fp", "copies", F.coalesce("component_id", "id").alias("component_id"))
+    return hot_split_join(marked, named, ["fp"], "copies", marked.count(), MAX_HOT).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -1,6 +1,8 @@
 import numpy as np
 import xxhash
 
+from kettlebell.llm import simhash_tiles
+from kettlebell.llm.components import connected_components
 from kettlebell.llm.simhash_tiles import simhash_groups
 
 SCHEMA = "doc_id long, text string, id int, fp int, tile string"
@@ -13,7 +15,16 @@ def plain_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_groups_equal_brute_force(spark):
+def components(fps):
+    linked = np.bitwise_count(fps[:, None] ^ fps) <= 2
+    component, before = np.arange(len(fps)), None
+    while before is None or (component != before).any():
+        before, component = component, np.where(linked, component, len(fps)).min(axis=1)
+    return component
+
+
+def test_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(simhash_tiles, "MAX_HOT", 5)
     random = np.random.default_rng(6)
     words = [f"w{i}" for i in range(300)] + ["É", "ÀB"]
     texts = [None, "", " \t ", "One two", "one  TWO", "a b c", "x"]
@@ -26,10 +37,7 @@ def test_groups_equal_brute_force(spark):
             texts.append(" ".join(text))
     rows = [(i, t, 1, 2, "x") for i, t in enumerate(texts)]
     fps = np.array([plain_fingerprint(t) for t in texts], np.uint64)
-    linked = np.bitwise_count(fps[:, None] ^ fps) <= 2
-    component = np.arange(len(texts))
-    for _ in texts:
-        component = np.where(linked, component, len(texts)).min(axis=1)
+    component = components(fps)
     got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {i: (f"{int(fp):016x}", c) for i, (fp, c) in enumerate(zip(fps, component.tolist()))}
     assert len(set(component.tolist())) < len(set(fps.tolist()))
@@ -40,3 +48,17 @@ def test_repeated_and_null_ids_keep_their_rows(spark):
     got = simhash_groups(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [r.component_id for r in got] == [3, 3, 3]
     assert simhash_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_tile_in_several_shares_loses_no_link(spark):
+    """All fingerprints have two bits in each quarter, but for some that lack one."""
+    random = np.random.default_rng(13)
+    quarters = [np.argsort(random.random((3000, 16)), axis=1)[:, :3] + 16 * q for q in range(4)]
+    bits = np.uint64(1) << np.stack(quarters, axis=1).astype(np.uint64)
+    base = np.bitwise_or.reduce(bits[:, :, :2].reshape(3000, -1), axis=1)
+    moved = base ^ bits[:, 0, 1] ^ bits[:, 0, 2]
+    fps = np.unique(np.concatenate([base, moved, base[:50] ^ bits[:50, 1, 0]]))
+    random.shuffle(fps)
+    rows = spark.createDataFrame(list(enumerate(fps.view(np.int64).tolist())), "id long, fp long")
+    found = {r.id: r.component_id for r in connected_components(simhash_tiles.fingerprint_links(rows, 2, share_blocks=1)).collect()}
+    assert [found.get(i, i) for i in range(len(fps))] == components(fps).tolist()
