@@ -44,6 +44,21 @@ def rule_report(df: DataFrame, rules: Sequence[Rule], names: Sequence[str] | Non
     return unpivot_counts(agg, names, "rule", "violations")
 
 
+def grouped_counts(df: DataFrame, keys: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+    """What NULL, range and foreign-key reports need, from one scan: for each combination of
+    ``keys`` its ``rows``, NULLs by column (``null_<column>``) and broken rules
+    (``broken_<column>``)."""
+    nulls = [count_if(F.col(c).isNull()).alias(f"null_{c}") for c in df.columns]
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), *nulls, *[count_if(r.violated()).alias(f"broken_{r.column}") for r in rules])
+
+
+def summed_counts(counts: DataFrame, kind: str) -> DataFrame:
+    """(column_name, violations) over all groups of ``grouped_counts``; ``kind`` is ``null`` or ``broken``."""
+    columns = [c.removeprefix(f"{kind}_") for c in counts.columns if c.startswith(f"{kind}_")]
+    total = counts.agg(*[F.coalesce(F.sum(f"{kind}_{c}"), F.lit(0)).alias(c) for c in columns])
+    return unpivot_counts(total, columns, "column_name", "violations")
+
+
 def predicate_report(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
     """(rule, violations) for named boolean conditions that flag a violating row."""
     names = list(checks)
@@ -74,12 +89,12 @@ def unique_violations(df: DataFrame, column: str) -> DataFrame:
 
 
 def foreign_key_violations(
-    child: DataFrame, cols: Sequence[str], parent: DataFrame, parent_cols: Sequence[str]
+    child: DataFrame, cols: Sequence[str], parent: DataFrame, parent_cols: Sequence[str], rows: str | None = None
 ) -> DataFrame:
     """One row, ``violations``: child rows (repeats included) whose non-NULL key has no parent.
 
     Child rows are counted per key before the join, so a key with a large share of all rows
-    costs one joined row.
+    costs one joined row.  Where each child row stands for several, ``rows`` says how many.
     """
     cols, parent_cols = list(cols), list(parent_cols)
     keys = parent.select(*[F.col(p).alias(f"_pk{i}") for i, p in enumerate(parent_cols)]).distinct()
@@ -87,6 +102,6 @@ def foreign_key_violations(
     for c in cols:
         present = present & F.col(c).isNotNull()
     named = [F.col(c).alias(f"_pk{i}") for i, c in enumerate(cols)]
-    counted = child.where(present).groupBy(*named).agg(F.count(F.lit(1)).alias("_n"))
+    counted = child.where(present).groupBy(*named).agg((F.sum(rows) if rows else F.count(F.lit(1))).alias("_n"))
     orphans = counted.join(keys, [f"_pk{i}" for i in range(len(cols))], "left_anti")
     return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))

@@ -22,13 +22,16 @@ from kettlebell.functions.rules import (
     RANGE_RULES,
     Rule,
 )
+from kettlebell.operators.materialize import materialize
 from kettlebell.operators.quality import (
     count_if,
     foreign_key_violations,
+    grouped_counts,
     key_report,
     not_null_report,
     predicate_report,
     rule_report,
+    summed_counts,
     unique_violations,
 )
 from kettlebell.schema import MEASURED_COLUMNS, Catalogues, Warehouse
@@ -63,6 +66,12 @@ WAREHOUSE_FOREIGN_KEYS = [
     ("fact_session", "bmi_category_id", "dim_bmi_category", "bmi_category_id"),
 ]
 
+# The tables that grow, with their keys to tables that don't and their column rules.
+GROWING_TABLES = {
+    "fact_session": (["date", "workout_type_id", "experience_id", "bmi_category_id"], FACT_RULES),
+    "dim_member": (["gym_id"], MEMBER_RULES),
+}
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -85,13 +94,18 @@ def band_order_checks() -> dict[str, F.Column]:
 
 
 def validate_warehouse(wh: Warehouse) -> DataFrame:
-    """(table_name, rule, violations) for every rule of the eight tables; 0 means clean."""
+    """(table_name, rule, violations) for every rule of the eight tables; 0 means clean.
+
+    The fact is read three times: once for its NULLs, ranges and keys to small tables, once
+    for its own key and once for its members.
+    """
     parts: list[DataFrame] = []
+    counts = {name: materialize(grouped_counts(wh.table(name), *how)) for name, how in GROWING_TABLES.items()}
     for name, df in wh.items():
-        nn = not_null_report(df, name)
-        parts.append(nn.select("table_name", F.concat(F.lit("not_null:"), "column_name").alias("rule"), "violations"))
-    parts.append(_tagged(rule_report(wh.fact_session, FACT_RULES), "fact_session", "range:"))
-    parts.append(_tagged(rule_report(wh.dim_member, MEMBER_RULES), "dim_member", "range:"))
+        nulls = summed_counts(counts[name], "null") if name in counts else not_null_report(df, name)
+        parts.append(nulls.select(F.lit(name).alias("table_name"), F.concat(F.lit("not_null:"), "column_name").alias("rule"), "violations"))
+    for name, found in counts.items():
+        parts.append(_tagged(summed_counts(found, "broken").withColumnRenamed("column_name", "rule"), name, "range:"))
     parts.append(_tagged(rule_report(wh.dim_calendar, CALENDAR_RULES), "dim_calendar", "range:"))
     parts.append(
         _tagged(
@@ -112,7 +126,8 @@ def validate_warehouse(wh: Warehouse) -> DataFrame:
     for name, col in UNIQUE_NAMES.items():
         parts.append(_one(unique_violations(wh.table(name), col), name, f"unique:{col}"))
     for child, ccol, parent, pcol in WAREHOUSE_FOREIGN_KEYS:
-        fk = foreign_key_violations(wh.table(child), [ccol], wh.table(parent), [pcol])
+        summed = child in counts and ccol in counts[child].columns
+        fk = foreign_key_violations(counts[child] if summed else wh.table(child), [ccol], wh.table(parent), [pcol], "rows" if summed else None)
         parts.append(_one(fk, child, f"foreign_key:{ccol}"))
     return _union(parts)
 

@@ -119,3 +119,16 @@ def test_exact_rounding_half_away(spark, digits):
         x = Fraction(n, d) * 10**digits
         mag = int(abs(x) + Fraction(1, 2))
         assert g == (mag if x >= 0 else -mag) / 10**digits
+
+
+def test_rules_counted_from_one_scan_equal_separate_counts(spark):
+    from kettlebell.functions.rules import Rule
+    from kettlebell.operators.quality import foreign_key_violations, grouped_counts, summed_counts
+
+    rows = [(1, 5.0), (1, None), (2, -1.0), (9, float("nan")), (None, 3.0), (9, 200.0)]
+    counts = grouped_counts(spark.createDataFrame(rows, "k long, v double"), ["k"], [Rule("v", 0, 100, is_double=True)])
+    parent = spark.createDataFrame([(1,), (2,)], "id long")
+    assert {tuple(r) for r in summed_counts(counts, "null").collect()} == {("k", 1), ("v", 1)}
+    assert {tuple(r) for r in summed_counts(counts, "broken").collect()} == {("v", 3)}
+    assert foreign_key_violations(counts, ["k"], parent, ["id"], "rows").first().violations == 2
+    assert {r.violations for r in summed_counts(counts.where("false"), "null").collect()} == {0}
