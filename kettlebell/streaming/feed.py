@@ -1,7 +1,8 @@
 """Streaming ingest, validation and live reports over the session export.
 
-The export is read as a file stream in arrival order (oldest file first, a bounded number
-of files per micro-batch).  Restarts resume from the checkpoint; micro-batches that were
+The export is read as a file stream; a micro-batch takes all that has arrived since the last
+one.  Merging rewrites every part of the stored state that a batch touches, so that a batch
+for each file would rewrite all of it as often as there are files.  Restarts resume from the checkpoint; micro-batches that were
 running when a query stopped are replayed, so every sink is idempotent:
 
 * stateful results (current records, clean table, quarantine, live totals) are kept in a
@@ -37,16 +38,15 @@ KNOWN_TYPES = ("Cardio", "HIIT", "Strength", "Yoga")
 HOUR_MICROS = 3_600_000_000
 
 
-def export_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def export_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The export at ``path`` as a stream of typed rows, oldest file first.
 
-    ``path`` is a Parquet file or a folder of them.
+    ``path`` is a Parquet file or a folder of them.  A batch takes all new files, or at most
+    ``files_per_batch``.
     """
-    reader = (
-        spark.readStream.schema(EXPORT)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.schema(EXPORT).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern that matches only itself, since a stream takes a plain path for a folder.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 

@@ -1,6 +1,7 @@
 """Results that later calls find, replace, extend and resume."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,15 @@ def test_live_gym_totals_equal_a_batch_build_in_any_order(spark, delivery, tmp_p
         assert len(live) == 10 and {r.gym_id: (r.sessions, r.total_calories) for r in live if r.sessions} == expected
 
 
+@pytest.mark.parametrize("job, state, merges", [
+    ("stream_daily_type_activity", "frontier", 1),
+])
+def test_a_backlog_of_files_is_merged_at_once(spark, delivery, tmp_path, job, state, merges):
+    assert len(list(Path(delivery, "workout_log.parquet").glob("*.parquet"))) > 1
+    getattr(jobs, job)(spark, delivery, str(tmp_path))
+    assert len(list((tmp_path / state).glob("v-*"))) == merges
+
+
 def test_a_small_batch_leaves_other_buckets_alone(spark, tmp_path):
     schema = spark.range(0).schema
     combine = lambda old, new: old.union(new).distinct()
