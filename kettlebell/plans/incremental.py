@@ -35,15 +35,19 @@ FRONTIER = T.StructType([*EXPORT.fields, T.StructField("rule", T.StringType())])
 
 def frontier(rows: DataFrame) -> DataFrame:
     """The latest-version frontier of ``rows``: one or two rows per row_id, each with the
-    first rule that it breaks, or null."""
-    agg = rows.groupBy("row_id").agg(
-        F.max(F.struct(F.col("ingested_at").alias("v"), F.struct(*EXPORT_COLUMNS).alias("r"))).alias("_hi"),
-        F.min(F.struct((-F.unix_micros("ingested_at")).alias("v"), F.struct(*EXPORT_COLUMNS).alias("r"))).alias("_lo"),
+    first rule that it breaks, or null.
+
+    Rules are checked before the aggregation, as in ``cleaning.clean_sessions``.
+    """
+    row = F.struct(*EXPORT_COLUMNS, "rule").alias("r")
+    agg = rows.withColumn("rule", first_failure(EXPORT_RULES)).groupBy("row_id").agg(
+        F.max(F.struct(F.col("ingested_at").alias("v"), row)).alias("_hi"),
+        F.min(F.struct((-F.unix_micros("ingested_at")).alias("v"), row)).alias("_lo"),
     )
     tied = F.col("_hi.r") != F.col("_lo.r")
     versions = F.when(tied, F.array("_hi.r", "_lo.r")).otherwise(F.array("_hi.r"))
     both = agg.select(F.explode(versions).alias("_r"), tied.alias("_tied")).select("_r.*", "_tied")
-    return both.withColumn("rule", F.when(F.col("_tied"), "ambiguous_repeat").otherwise(first_failure(EXPORT_RULES))).drop("_tied")
+    return both.withColumn("rule", F.when(F.col("_tied"), "ambiguous_repeat").otherwise(F.col("rule"))).drop("_tied")
 
 
 def _merge_frontier(spark: SparkSession, root: str, before: str | None, batch: DataFrame, derived: dict[str, Callable] | None = None) -> str:
