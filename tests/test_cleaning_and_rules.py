@@ -1,11 +1,12 @@
 """Cleaning, quarantine reasons and the rules that refuse a bad load."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from kettlebell.plans import cleaning, load, validation
+from kettlebell.plans import cleaning, incremental, load, validation
 from kettlebell.schema import EXPORT, Warehouse
 from tests.fixtures import T0, catalogues, export_row, parse_golden
 
@@ -127,3 +128,15 @@ def test_catalogue_checks(spark):
     broken = catalogues(spark, [(1, 1), (1, 1), (11, 2)])
     with pytest.raises(validation.LoadRefused):
         validation.seed_catalogues(broken)
+
+
+def test_the_jvm_compiles_the_rules(spark):
+    """The JVM interprets methods of more than 8,000 bytes, which is many times slower."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in (cleaning.clean_sessions, cleaning.quarantined_sessions, incremental.frontier):
+            plan = job(spark.createDataFrame([], EXPORT))._jdf.queryExecution()
+            code = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(plan, "codegen")
+            assert 0 < max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)) <= 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

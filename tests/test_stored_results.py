@@ -66,6 +66,7 @@ def test_live_gym_totals_equal_a_batch_build_in_any_order(spark, delivery, tmp_p
     ("stream_profile_totals", "frontier", 1),
     ("stream_session_ingest", "ledger", 1),
     ("stream_gym_live_kpis", "frontier", 3),
+    ("stream_validate_sessions", "frontier", 1),
 ])
 def test_a_backlog_of_files_is_merged_at_once(spark, delivery, tmp_path, job, state, merges):
     assert len(list(Path(delivery, "workout_log.parquet").glob("*.parquet"))) > 1
