@@ -1,17 +1,5 @@
-"""Intermediate tables as Parquet in the cluster's shared checkpoint folder."""
+"""Intermediate tables as Parquet, for the corpus operators."""
 
-from __future__ import annotations
+from kettlebell.operators.materialize import stored
 
-import uuid
-
-from pyspark.sql import DataFrame
-
-from kettlebell.operators.materialize import checkpoint_dir
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Writes ``df`` and returns a DataFrame that reads it: a lost executor then costs no
-    more than a new read, and later steps read only the columns that they use."""
-    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -101,10 +101,10 @@ def load_from_export(export: DataFrame, cats: Catalogues) -> Warehouse:
 
 
 def _load(clean: DataFrame, cats: Catalogues) -> Warehouse:
-    from kettlebell.operators.materialize import materialize
+    from kettlebell.operators.materialize import stored
 
-    wh = load.assemble_warehouse(materialize(clean), cats)
-    wh.fact_session = materialize(wh.fact_session)  # validation reads it once per rule
+    wh = load.assemble_warehouse(stored(clean), cats)
+    wh.fact_session = stored(wh.fact_session)  # validation reads it once per rule
     return wh
 
 

@@ -61,6 +61,12 @@ def test_live_gym_totals_equal_a_batch_build_in_any_order(spark, delivery, tmp_p
         assert len(live) == 10 and {r.gym_id: (r.sessions, r.total_calories) for r in live if r.sessions} == expected
 
 
+def test_growing_parts_of_a_build_are_read_by_column(spark, delivery):
+    built = jobs.Built(spark, delivery)
+    for table in (built.members, built.warehouse.fact_session):
+        assert all(file.endswith(".parquet") for file in table.inputFiles()) and table.inputFiles()
+
+
 @pytest.mark.parametrize("job, state, merges", [
     ("stream_daily_type_activity", "frontier", 1),
     ("stream_profile_totals", "frontier", 1),
