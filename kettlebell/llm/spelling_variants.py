@@ -127,7 +127,8 @@ def near_words(words: DataFrame) -> DataFrame:
     counts = _bigram_counts(words)
     finding = _keyed(words, counts, True).toDF("key", "a", "a_n")
     found = _keyed(words, counts, False).toDF("key", "b", "b_n")
-    met = finding.join(found, "key").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
+    # Spark takes the keys for as few as the words and would send them all to every machine.
+    met = finding.join(found.hint("merge"), "key").where((F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
     pair = lambda word, near: F.struct(F.col(word).alias("word"), F.col(near).alias("near"), F.col(f"{near}_n").alias("near_n"))
     return met.select(F.inline(F.array(pair("a", "b"), pair("b", "a")))).distinct()
 
@@ -138,7 +139,7 @@ def _roots(forms: DataFrame, longest: int) -> DataFrame:
     reach = stored(forms.select("word", F.col("form").alias("root")))
     for _ in range(longest.bit_length()):
         beyond = reach.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        reach = stored(reach.join(beyond, "root", "left").select("word", F.coalesce("further", "root").alias("root")))
+        reach = stored(reach.join(beyond.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root")))
     return reach
 
 
@@ -159,4 +160,4 @@ def spelling_variants(occurrences: DataFrame, shortest: int = 5, rarest: int = 3
     known = stored(words.join(near, "word", "left").select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(formed, F.col("top.near")).alias("form"), F.when(formed, -F.col("top.less")).alias("form_n")))
     # Each form at least doubles the count.
     roots = _roots(known.where("form is not null"), int(words.agg(F.max("n")).first()[0] or 1).bit_length())
-    return known.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return known.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

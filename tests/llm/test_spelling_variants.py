@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kettlebell.llm import spelling_variants
+from kettlebell.llm.stored import stored
 
 
 def one_letter_apart(a, b):
@@ -53,6 +54,12 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert grouped(spark, occurrences) == expected
 
 
+def test_keys_of_words_are_shuffled_not_broadcast(spark):
+    words = stored(spark.createDataFrame([("running", 5), ("runing", 3)], "word string, n long"))
+    plan = spelling_variants.near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_empty_table_and_short_words(spark):
     assert grouped(spark, []) == {}
     with pytest.raises(ValueError):
