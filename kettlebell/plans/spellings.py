@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kettlebell.operators.joins import bounded_broadcast
+
 GENDERS = ("Male", "Female")
 
 
@@ -49,10 +51,11 @@ def standardised(export: DataFrame, found: dict[str, DataFrame]) -> DataFrame:
     """``export`` with the standard name in place of every text that spells one.
 
     ``found`` holds the ``spellings`` of each column to change; all else stays as it is.
+    Half of all rows may share one text, so they are not dealt out by it.
     """
 
     def replaced(df: DataFrame, column: str) -> DataFrame:
         better = found[column].where("standard_value != raw_value").select(F.col("raw_value").alias(column), "standard_value")
-        return df.join(better, column, "left").withColumn(column, F.coalesce("standard_value", column)).drop("standard_value")
+        return df.join(bounded_broadcast(better), column, "left").withColumn(column, F.coalesce("standard_value", column)).drop("standard_value")
 
     return reduce(replaced, found, export).select(*export.columns)

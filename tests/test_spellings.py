@@ -15,6 +15,9 @@ def test_spellings_resolve_but_abbreviations_do_not(spark):
     found = spellings.spellings(export, "workout_type", names)
     rows = {r.raw_value: (r.standard_value, r.rows) for r in found.collect()}
     assert rows == {t: (name, 2 if t == "Yoga" else 1) for t, name in texts.items()}
-    written = spellings.standardised(export, {"workout_type": found}).orderBy("row_id").collect()
+    standard = spellings.standardised(export, {"workout_type": found})
+    written = standard.orderBy("row_id").collect()
     assert [r.workout_type for r in written] == [name or t for t, name in texts.items()] + ["Yoga", None]
     assert spellings.spellings(export.where(F.lit(False)), "workout_type", names).count() == 0
+    # A text that most rows share would otherwise bring them all to one task.
+    assert "SortMergeJoin" not in standard._jdf.queryExecution().executedPlan().toString()
