@@ -25,9 +25,11 @@ def version_history(spark: SparkSession, path: str) -> DataFrame:
 
     Rows of a ``row_id`` that differ but arrived together share version and period.
     """
-    rows = spark.read.schema(EXPORT).parquet(path).distinct()
+    # Dealt out by record and time once, for both the removal of copies and the join.
+    delivered = spark.read.schema(EXPORT).parquet(path)
+    rows = delivered.repartition("row_id", "ingested_at").distinct()
     # Only keys and times are sorted per record; the wide rows follow by a join.
-    arrivals = rows.select("row_id", "ingested_at").distinct()
+    arrivals = delivered.select("row_id", "ingested_at").repartition("row_id").distinct()
     in_order = Window.partitionBy("row_id").orderBy("ingested_at")
     periods = arrivals.select(
         "row_id",

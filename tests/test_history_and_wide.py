@@ -29,6 +29,9 @@ def test_history_ignores_order_and_repeats_of_deliveries(spark, tmp_path):
     assert found[0][0][3] == T0 + day
     assert sorted(r.version for r in history.as_of(table, T0 + day / 2).collect()) == [1, 1]
     assert sorted(r.version for r in history.as_of(table, T0 + day).collect()) == [1, 2, 2]
+    # Rows are dealt out by record and time, never by all their columns.
+    shuffles = [line for line in table._jdf.queryExecution().executedPlan().treeString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("calories" in line for line in shuffles)
 
 
 @pytest.fixture(scope="module")
