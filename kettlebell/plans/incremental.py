@@ -86,8 +86,12 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_state(ledger: DataFrame) -> DataFrame:
-    """Per row_id its latest version (ambiguous ties left out) and ``versions`` seen."""
-    return cleaning.current_records(ledger, with_versions=True)
+    """Per row_id its latest version (ambiguous ties left out) and ``versions`` seen.
+
+    A ledger holds each distinct row once, so its rows are the versions.
+    """
+    latest = cleaning.resolve_repeats(ledger).where(~F.col("_ambiguous"))
+    return latest.select(*[F.col(f"_latest.{c}").alias(c) for c in EXPORT_COLUMNS], F.col("_rows").cast("long").alias("versions"))
 
 
 def split_by_ingest(export: DataFrame, cut: str) -> tuple[DataFrame, DataFrame]:
