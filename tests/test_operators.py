@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kettlebell.operators.clipping import sigma_clip
 from kettlebell.operators.joins import band_join, hot_split_join, remap_to_allowed
 from kettlebell.operators.numbering import allocate_by_share, global_row_number, ntile_of, number_distinct
-from kettlebell.operators.versions import latest_versions
+from kettlebell.operators.versions import collapse_crowded, latest_versions
 
 
 def test_number_distinct_is_dense_rank_for_any_partitioning(spark):
@@ -82,6 +82,26 @@ def test_latest_versions_ties_and_copies(spark):
     assert not got[4]._ambiguous
 
 
+def _sent_again(spark):
+    """Key 0 comes 500 times in two versions, the others once."""
+    return spark.range(1000).select((F.greatest(F.col("id") - 499, F.lit(0))).alias("k"), F.timestamp_seconds(F.col("id") % 2).alias("ts"))
+
+
+def test_rows_are_shuffled_once_and_only_crowded_keys_collapsed_before(spark):
+    df = _sent_again(spark)
+    plain, split = (latest_versions(df, "k", "ts", ["k", "ts"], crowded_rows=n) for n in (10_000, 100))
+    plan = plain._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("partial_max") < plan.index("Exchange")
+    assert sorted(plain.collect()) == sorted(split.collect())
+    assert plain.count() == 501
+
+
+def test_copies_of_crowded_keys_are_collapsed(spark):
+    df = _sent_again(spark)
+    assert collapse_crowded(df, "k", type(df).distinct, limit=100).count() == 502
+    assert collapse_crowded(df, "k", type(df).distinct, limit=10_000).count() == 1000
+
+
 def _brute_clip(values, k=3):
     kept = list(values)
     rounds = 0
