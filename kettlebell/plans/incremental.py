@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kettlebell.functions.rules import EXPORT_RULES, first_failure
+from kettlebell.operators.versions import collapse_crowded
 from kettlebell.plans import cleaning, load, validation
 from kettlebell.schema import EXPORT, EXPORT_COLUMNS, Catalogues, Warehouse
 from kettlebell.sources.buckets import merge_buckets, read_buckets
@@ -34,25 +35,30 @@ FRONTIER = T.StructType([*EXPORT.fields, T.StructField("rule", T.StringType())])
 
 
 def frontier(rows: DataFrame) -> DataFrame:
-    """The latest-version frontier of ``rows``: one or two rows per row_id, each with the
-    first rule that it breaks, or null.
+    """The latest-version frontier of ``rows``: one or two rows per row_id, each with its
+    ``bucket`` and the first rule that it breaks, or null.
 
     Rules are checked before the aggregation, as in ``cleaning.clean_sessions``.
     """
     row = F.struct(*EXPORT_COLUMNS, "rule").alias("r")
-    agg = rows.withColumn("rule", first_failure(EXPORT_RULES)).groupBy("row_id").agg(
+    agg = rows.withColumn("rule", first_failure(EXPORT_RULES)).groupBy("bucket", "row_id").agg(
         F.max(F.struct(F.col("ingested_at").alias("v"), row)).alias("_hi"),
         F.min(F.struct((-F.unix_micros("ingested_at")).alias("v"), row)).alias("_lo"),
     )
     tied = F.col("_hi.r") != F.col("_lo.r")
     versions = F.when(tied, F.array("_hi.r", "_lo.r")).otherwise(F.array("_hi.r"))
-    both = agg.select(F.explode(versions).alias("_r"), tied.alias("_tied")).select("_r.*", "_tied")
+    both = agg.select("bucket", F.explode(versions).alias("_r"), tied.alias("_tied")).select("bucket", "_r.*", "_tied")
     return both.withColumn("rule", F.when(F.col("_tied"), "ambiguous_repeat").otherwise(F.col("rule"))).drop("_tied")
 
 
+def _both(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.select(*EXPORT_COLUMNS).unionByName(new)
+
+
 def _merge_frontier(spark: SparkSession, root: str, before: str | None, batch: DataFrame, derived: dict[str, Callable] | None = None) -> str:
-    combine = lambda old, new: frontier(old.select(*EXPORT_COLUMNS).unionByName(new.select(*EXPORT_COLUMNS)))
-    return merge_buckets(spark, root, before, batch, "row_id", FRONTIER, combine, derived)
+    collapse = lambda rows: frontier(rows.withColumn("bucket", F.lit(0))).select(*EXPORT_COLUMNS)
+    new = collapse_crowded(batch.select(*EXPORT_COLUMNS), "row_id", collapse)
+    return merge_buckets(spark, root, before, new, "row_id", FRONTIER, _both, derived, settle=frontier)
 
 
 def merge_frontier(spark: SparkSession, root: str, batch: DataFrame, derived: dict[str, Callable] | None = None) -> DataFrame:
@@ -76,8 +82,8 @@ def clean_rows(state: DataFrame) -> DataFrame:
 
 def merge_ledger(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` into the stored ledger of distinct delivered rows."""
-    combine = lambda old, new: old.unionByName(new.select(*EXPORT_COLUMNS)).distinct()
-    switch_version(spark, root, merge_buckets(spark, root, current_version(spark, root), batch, "row_id", EXPORT, combine))
+    new = collapse_crowded(batch.select(*EXPORT_COLUMNS), "row_id", DataFrame.distinct)
+    switch_version(spark, root, merge_buckets(spark, root, current_version(spark, root), new, "row_id", EXPORT, _both, settle=DataFrame.distinct))
     return read_ledger(spark, root)
 
 

@@ -55,13 +55,17 @@ def merge_buckets(
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
     buckets: int | None = None,
+    settle: Callable[[DataFrame], DataFrame] | None = None,
 ) -> str:
     """Write the version that follows ``before`` and return its folder.
 
     ``combine(old, batch)`` gives the new rows of the touched buckets, in ``schema``; both
-    inputs hold every row of a key or none.  ``derived`` names tables worked out from them
-    bucket by bucket.  The caller decides when the new version becomes the current one.
-    The first version fixes the number of ``buckets``, by default that of shuffle partitions.
+    inputs hold every row of a key or none.  What compares rows of a key is better left to
+    ``settle``: it gets the combined rows with their ``bucket``, by which they have been dealt
+    out, so that grouping them by bucket and key needs no other shuffle.  ``derived`` names
+    tables worked out from the new rows bucket by bucket.  The caller decides when the new
+    version becomes the current one.  The first version fixes the number of
+    ``buckets``, by default that of shuffle partitions.
     """
     places = _places(spark, before)
     if places:
@@ -73,13 +77,14 @@ def merge_buckets(
         touched = set(range(buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))))
         of = bucket_of(key, len(touched))
     version = os.path.join(root, f"v-{uuid.uuid4().hex}")
-    rows = combine(read_buckets(spark, before, "rows", schema, touched), batch).select(*schema.fieldNames())
-    # Large buckets are split into several files, small ones aren't spread over many tasks.
-    placed = rows.withColumn("bucket", of).hint("rebalance", "bucket")
+    rows = combine(read_buckets(spark, before, "rows", schema, touched), batch).withColumn("bucket", of)
+    placed = rows.repartitionById(len(places or touched), F.col("bucket"))
+    placed = (settle(placed) if settle else placed).select(*schema.fieldNames(), "bucket")
     placed.write.partitionBy("bucket").parquet(os.path.join(version, "rows"))
     written = spark.read.schema(T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])).parquet(os.path.join(version, "rows"))
     for table, derive in (derived or {}).items():
-        derive(written).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(os.path.join(version, table))
+        # Far smaller than the rows, so that a few files with ``bucket`` as a column do.
+        derive(written).write.parquet(os.path.join(version, table))
     places |= dict.fromkeys(touched, version)
     spark.createDataFrame(sorted(places.items()), _PLACES).coalesce(1).write.json(os.path.join(version, "_buckets"))
     return version

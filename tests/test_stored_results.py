@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kettlebell import jobs
 from kettlebell.plans import cleaning, differences, load
@@ -93,6 +94,22 @@ def test_a_small_batch_leaves_other_buckets_alone(spark, tmp_path):
     assert files(first) < files(second)
 
 
+def test_a_merge_shuffles_rows_once_and_stores_totals_in_few_files(spark, tmp_path):
+    plans = []
+
+    def settle(rows):
+        plans.append(rows.groupBy("bucket", "id").count()._jdf.queryExecution().executedPlan().toString())
+        return rows.distinct()
+
+    totals = {"totals": lambda rows: rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))}
+    schema = spark.range(0).schema
+    at = buckets.merge_buckets(spark, str(tmp_path), None, spark.range(1000), "id", schema, lambda old, new: old.union(new), totals, buckets=16, settle=settle)
+    assert plans[0].count("Exchange") == 1
+    assert len(list((tmp_path / os.path.basename(at) / "totals").rglob("*.parquet"))) < 16
+    kept = buckets.read_buckets(spark, at, "totals", T.StructType().add("n", T.LongType()), {1, 2})
+    assert kept.count() == 2 and 0 < sum(r.n for r in kept.collect()) < 1000
+
+
 def test_builds_are_kept_and_can_be_restored(spark, delivery, tmp_path):
     at = str(tmp_path / "builds")
     for _ in range(2):  # the second time no delivery is new
