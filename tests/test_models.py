@@ -1,6 +1,8 @@
 """Held-out quality of the learned models on delivered data."""
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 
 from kettlebell import jobs
 from kettlebell.plans import load, models
@@ -25,6 +27,11 @@ def test_experience_classifier_held_out(typed, tmp_path):
     assert fitted.metrics["accuracy"] >= 0.88
     levels = {r.predicted_level for r in fitted.scored.select("predicted_level").distinct().collect()}
     assert levels <= {1, 2, 3}
+    forests = [stage for stage in fitted.model.stages if isinstance(stage, RandomForestClassificationModel)]
+    assert sum(f.getNumTrees for f in forests) == 120 and max(f.getNumTrees for f in forests) == 10
+    _, test = models.holdout(typed)
+    again = models.predict_level(PipelineModel.load(str(tmp_path / "c")), test).select("row_id", "experience_level", "predicted_level")
+    assert sorted(again.collect()) == sorted(fitted.scored.collect())
 
 
 def test_member_segments_cover_every_member(spark, sf001):
