@@ -15,6 +15,10 @@ from kettlebell.schema import EXPORT_COLUMNS, MEASURED_COLUMNS
 
 HOUR_MICROS = 3_600_000_000
 
+# Columns in which nearly every row has a value of its own.
+OWN_VALUES = ("row_id", "recorded_at", "ingested_at")
+VALUES_PER_TASK = 1_000_000
+
 
 def _as_text(c: Column, dtype: T.DataType) -> Column:
     """Display text of a value: ISO-8601 UTC for timestamps, plain decimals for numbers."""
@@ -33,7 +37,9 @@ def column_profile(export: DataFrame) -> DataFrame:
     and compares text by code point).  Distinct counts come from one unpivot of
     (column, value-as-text) pairs -- the text form is one-to-one for each column's type --
     that is de-duplicated with a partial aggregation before the shuffle and counted per
-    column, instead of one distinct aggregate per column.
+    column, instead of one distinct aggregate per column.  Columns in which nearly every row has
+    a value of its own gain nothing from that; their values are dealt out first, so that no task
+    has to remember more than about a million.
     """
     fields = export.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -59,11 +65,15 @@ def column_profile(export: DataFrame) -> DataFrame:
     stats = row.select(F.col("_rows").alias("rows"), F.explode(items).alias("_c")).select(
         "_c.column_name", "rows", "_c.nulls", "_c.min_value", "_c.max_value"
     )
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("k"), F.col(f.name).cast("string").alias("v")) for f in fields if f.name not in OWN_VALUES])
+    shared = export.select(F.explode(pairs).alias("_p")).select("_p.k", "_p.v").where(F.col("v").isNotNull()).distinct()
     # Microseconds tell timestamps apart where local time repeats an hour.
-    plain = {f.name: F.unix_micros(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in fields}
-    pairs = F.array(*[F.struct(F.lit(n).alias("k"), c.cast("string").alias("v")) for n, c in plain.items()])
-    values = export.select(F.explode(pairs).alias("_p")).select("_p.k", "_p.v").where(F.col("v").isNotNull())
-    distinct = values.distinct().groupBy("k").agg(F.count(F.lit(1)).cast("long").alias("distinct_values"))
+    own = {f.name: F.unix_micros(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in fields if f.name in OWN_VALUES}
+    values = export.select(F.explode(F.array(*[F.struct(F.lit(n).alias("k"), c.alias("v")) for n, c in own.items()])).alias("_p")).select("_p.k", "_p.v")
+    tasks = len(own) * export.count() // VALUES_PER_TASK + 1
+    single = values.where(F.col("v").isNotNull()).repartition(tasks, "k", "v").distinct()
+    counted = [df.groupBy("k").agg(F.count(F.lit(1)).cast("long").alias("distinct_values")) for df in (shared, single)]
+    distinct = counted[0].unionByName(counted[1])
     joined = stats.join(F.broadcast(distinct.withColumnRenamed("k", "column_name")), "column_name", "left")
     return joined.select(
         "column_name",

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from kettlebell.plans import cleaning, incremental, load, validation
+from kettlebell.plans import cleaning, feed, incremental, load, validation
 from kettlebell.schema import EXPORT, Warehouse
 from tests.fixtures import T0, catalogues, export_row, parse_golden
 
@@ -140,3 +140,13 @@ def test_the_jvm_compiles_the_rules(spark):
             assert 0 < max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)) <= 8000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_profile_deals_out_values_of_their_own_before_it_remembers_them(spark, monkeypatch):
+    monkeypatch.setattr(feed, "VALUES_PER_TASK", 500)
+    row = {"row_id": F.col("id"), "recorded_at": F.timestamp_seconds("id"), "ingested_at": F.timestamp_seconds(F.lit(7)), "age": F.col("id") % 5}
+    export = spark.range(1000).select(*[row.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in EXPORT.fields])
+    profile = feed.column_profile(export)
+    got = {r.column_name: r.distinct_values for r in profile.collect()}
+    assert got == dict.fromkeys(EXPORT.fieldNames(), 0) | {"row_id": 1000, "recorded_at": 1000, "ingested_at": 1, "age": 5}
+    assert "hashpartitioning(k" in (plan := profile._jdf.queryExecution().executedPlan().toString()) and ", 7), REPARTITION_BY_NUM" in plan
