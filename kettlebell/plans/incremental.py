@@ -38,8 +38,11 @@ def frontier(rows: DataFrame) -> DataFrame:
     """The latest-version frontier of ``rows``: one or two rows per row_id, each with its
     ``bucket`` and the first rule that it breaks, or null.
 
-    Rules are checked before the aggregation, as in ``cleaning.clean_sessions``.
+    Rules are checked before the aggregation, as in ``cleaning.clean_sessions``.  Rows that have
+    not been dealt into buckets count as one.
     """
+    if "bucket" not in rows.columns:
+        rows = rows.withColumn("bucket", F.lit(0))
     row = F.struct(*EXPORT_COLUMNS, "rule").alias("r")
     agg = rows.withColumn("rule", first_failure(EXPORT_RULES)).groupBy("bucket", "row_id").agg(
         F.max(F.struct(F.col("ingested_at").alias("v"), row)).alias("_hi"),
@@ -56,7 +59,7 @@ def _both(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _merge_frontier(spark: SparkSession, root: str, before: str | None, batch: DataFrame, derived: dict[str, Callable] | None = None) -> str:
-    collapse = lambda rows: frontier(rows.withColumn("bucket", F.lit(0))).select(*EXPORT_COLUMNS)
+    collapse = lambda rows: frontier(rows).select(*EXPORT_COLUMNS)
     new = collapse_crowded(batch.select(*EXPORT_COLUMNS), "row_id", collapse)
     return merge_buckets(spark, root, before, new, "row_id", FRONTIER, _both, derived, settle=frontier)
 
