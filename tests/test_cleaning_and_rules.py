@@ -150,3 +150,13 @@ def test_profile_deals_out_values_of_their_own_before_it_remembers_them(spark, m
     got = {r.column_name: r.distinct_values for r in profile.collect()}
     assert got == dict.fromkeys(EXPORT.fieldNames(), 0) | {"row_id": 1000, "recorded_at": 1000, "ingested_at": 1, "age": 5}
     assert "hashpartitioning(k" in (plan := profile._jdf.queryExecution().executedPlan().toString()) and ", 7), REPARTITION_BY_NUM" in plan
+
+
+def test_only_records_sent_again_are_compared(spark, monkeypatch):
+    row = {"row_id": F.greatest(F.col("id"), F.lit(9)), "ingested_at": F.timestamp_seconds("id"), "source_file": F.lit("f")}
+    export = spark.range(100).select(*[row.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in EXPORT.fields])
+    resolve, compared = cleaning.resolve_repeats, []
+    monkeypatch.setattr(cleaning, "resolve_repeats", lambda rows: compared.append(rows.count()) or resolve(rows))
+    rejected = sorted((r.row_id, r.reason) for r in cleaning.quarantined_sessions(export).collect())
+    assert rejected == sorted([(9, "superseded")] * 9 + [(i, "age_null") for i in range(9, 100)])
+    assert compared == [10]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kettlebell.operators.clipping import sigma_clip
 from kettlebell.operators.joins import band_join, hot_split_join, remap_to_allowed
 from kettlebell.operators.numbering import allocate_by_share, global_row_number, ntile_of, number_distinct
-from kettlebell.operators.versions import collapse_crowded, latest_versions
+from kettlebell.operators.versions import collapse_crowded, latest_versions, split_repeated
 
 
 def test_number_distinct_is_dense_rank_for_any_partitioning(spark):
@@ -96,6 +96,13 @@ def test_rows_are_shuffled_once_and_only_crowded_keys_collapsed_before(spark):
     assert plain.count() == 501
 
 
+def test_rows_of_keys_that_come_once_are_set_apart(spark):
+    df = _sent_again(spark).unionByName(spark.createDataFrame([(-1, None)], "k long, ts timestamp"))
+    once, repeated = (rows.collect() for rows in split_repeated(df, "k"))
+    assert sorted(r.k for r in once) == [-1, *range(1, 501)]
+    assert [r.k for r in repeated] == [0] * 500
+
+
 def test_copies_of_crowded_keys_are_collapsed(spark):
     df = _sent_again(spark)
     assert collapse_crowded(df, "k", type(df).distinct, limit=100).count() == 502
